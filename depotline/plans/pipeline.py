@@ -1,0 +1,61 @@
+"""Table-to-table refresh jobs: silver to marts, and landed lines to every table.
+
+Each stage reads the previous stage's written table, so lineage is cut at every
+layer and a failed stage stops the run before anything downstream is written.
+Every write replaces the whole table, including partitions absent from the new
+input, so a rerun on smaller input leaves nothing stale.
+"""
+
+from __future__ import annotations
+
+import os
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from depotline.plans.layers import bronze_lines, raw_lines, silver_lines, write_bronze, write_silver
+from depotline.plans.marts import MART_BUILDERS, write_mart
+from depotline.sources.tables import fresh_work_root
+
+
+def _row_counts(spark: SparkSession, tables: dict[str, str], name_col: str) -> DataFrame:
+    """One row per written table with its row count, counted by Spark from the files."""
+    parts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_written"))
+        .select(F.lit(name).alias(name_col), "rows_written")
+        for name, path in tables.items()
+    ]
+    return reduce(DataFrame.unionAll, parts)
+
+
+def refresh_marts(spark: SparkSession, silver_path: str, root: str) -> dict[str, str]:
+    """Rebuild every mart from the silver table at ``silver_path``; return their paths."""
+    silver = spark.read.parquet(silver_path)
+    written = {}
+    for name, build in MART_BUILDERS.items():
+        path = os.path.join(root, name)
+        write_mart(build(silver), path)
+        written[name] = path
+    return written
+
+
+def gold_refresh(spark: SparkSession, source_dir: str, work_root: str | None = None, run_ts=None) -> DataFrame:
+    """Write silver from the landed lines, rebuild the three marts from it, report rows per mart."""
+    root = work_root or fresh_work_root(spark, "gold_refresh")
+    silver_path = os.path.join(root, "silver")
+    write_silver(bronze_lines(raw_lines(spark, source_dir), run_ts), silver_path, run_ts)
+    marts = refresh_marts(spark, silver_path, os.path.join(root, "gold"))
+    return _row_counts(spark, marts, "mart")
+
+
+def full_refresh(spark: SparkSession, source_dir: str, work_root: str | None = None, run_ts=None) -> DataFrame:
+    """Rebuild bronze, silver and the marts from all landed lines; report rows per table."""
+    root = work_root or fresh_work_root(spark, "full_refresh")
+    bronze_path = os.path.join(root, "bronze")
+    silver_path = os.path.join(root, "silver")
+    write_bronze(bronze_lines(raw_lines(spark, source_dir), run_ts), bronze_path)
+    write_silver(spark.read.parquet(bronze_path), silver_path, run_ts)
+    marts = refresh_marts(spark, silver_path, os.path.join(root, "gold"))
+    tables = {"bronze": bronze_path, "silver": silver_path, **marts}
+    return _row_counts(spark, tables, "table_name")
