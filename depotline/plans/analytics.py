@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from depotline.functions.dates import month_start, week_start
 from depotline.functions.numeric import exact, mean, pct, rounded
 from depotline.operators.measures import line_sum, orders_flagged, orders_total, per_order
-from depotline.operators.ranking import top_k, top_k_per_group
+from depotline.operators.ranking import equal_groups, top_k, top_k_per_group, with_global_index
 from depotline.plans.layers import clean_lines
 from depotline.plans.oracle_sql import CLEAN_LINES_CTE, pct_sql, round_sql
 from depotline.schema import CANCELED, LATE, ON_TIME, ADVANCE
 
-_status = F.col("delivery_status")
-_late = _status == LATE
+def _status():
+    return F.col("delivery_status")
+
+
+def _late():
+    return F.col("delivery_status") == LATE
 
 
 
@@ -29,7 +33,7 @@ _late = _status == LATE
 def monthly_delivery_trend_of(lines: DataFrame) -> DataFrame:
     """Orders, late and canceled orders per market and month of order date."""
     dated = lines.withColumn("month", month_start("order_date"))
-    orders = per_order(dated, ["market", "month"], {"late": _late, "canceled": _status == CANCELED})
+    orders = per_order(dated, ["market", "month"], {"late": _late(), "canceled": _status() == CANCELED})
     g = orders.groupBy("market", "month").agg(
         orders_total().alias("orders"), orders_flagged("late").alias("late_orders"),
         orders_flagged("canceled").alias("canceled_orders"))
@@ -47,13 +51,13 @@ def order_summary_of(lines: DataFrame) -> DataFrame:
         rounded(F.sum(exact("order_profit_per_order")), 2).alias("profit"),
         # Bounded by the number of distinct status labels.
         F.array_sort(F.collect_set("delivery_status")).alias("delivery_statuses"),
-        F.coalesce(F.bool_or(_late), F.lit(False)).alias("is_late"),
+        F.coalesce(F.bool_or(_late()), F.lit(False)).alias("is_late"),
     )
 
 
 def customer_summary_of(lines: DataFrame) -> DataFrame:
     """Per customer: orders, lines, revenue, profit, first and last dates, late rate."""
-    orders = per_order(lines, ["customer_id"], {"late": _late}, [
+    orders = per_order(lines, ["customer_id"], {"late": _late()}, [
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(exact("sales")).alias("sales"),
         F.sum(exact("order_profit_per_order")).alias("profit"),
@@ -72,7 +76,7 @@ def customer_summary_of(lines: DataFrame) -> DataFrame:
 def segment_market_performance_of(lines: DataFrame) -> DataFrame:
     """Orders, revenue, mean discount and late rate per customer segment and market."""
     dims = ["customer_segment", "market"]
-    orders = per_order(lines, dims, {"late": _late}, [
+    orders = per_order(lines, dims, {"late": _late()}, [
         F.sum(exact("sales")).alias("sales"),
         F.sum(exact("order_item_discount_rate")).alias("disc_sum"),
         F.count("order_item_discount_rate").alias("disc_n"),
@@ -165,7 +169,7 @@ def country_shipping_delay_of(lines: DataFrame) -> DataFrame:
     real, sched = F.col("days_shipping_real"), F.col("days_shipping_scheduled")
     g = lines.groupBy("market", "order_country").agg(
         F.count(F.lit(1)).alias("lines"), *line_sum("delay", real - sched),
-        F.count_if(_late).alias("late"))
+        F.count_if(_late()).alias("late"))
     return g.select("market", "order_country", "lines", mean("delay__sum", "delay__n", 2).alias("avg_delay_days"),
                     pct("late", "lines").alias("late_line_pct"))
 
@@ -201,7 +205,7 @@ def running_revenue_by_day_of(lines: DataFrame) -> DataFrame:
 def weekly_late_rate_change_of(lines: DataFrame) -> DataFrame:
     """Weekly late rate per order region and its change from the week before."""
     dated = lines.withColumn("week_start", week_start("order_date"))
-    orders = per_order(dated, ["order_region", "week_start"], {"late": _late})
+    orders = per_order(dated, ["order_region", "week_start"], {"late": _late()})
     g = orders.groupBy("order_region", "week_start").agg(
         orders_total().alias("orders"), orders_flagged("late").alias("late_orders"))
     rate = F.round(F.try_divide(F.col("late_orders").cast("decimal(20,0)") * 100,
@@ -361,7 +365,8 @@ ORDER_SUMMARY_SQL = f"""WITH {CLEAN_LINES_CTE}
 SELECT order_id, MIN(customer_id) AS customer_id, MIN(order_date) AS order_date, COUNT(*) AS lines,
   CAST(SUM(order_item_quantity) AS BIGINT) AS units, {_money('sales')} AS sales,
   {_money('order_profit_per_order')} AS profit,
-  list_sort(list(DISTINCT delivery_status) FILTER (WHERE delivery_status IS NOT NULL)) AS delivery_statuses,
+  COALESCE(list_sort(list(DISTINCT delivery_status) FILTER (WHERE delivery_status IS NOT NULL)), [])
+    AS delivery_statuses,
   COALESCE(bool_or(delivery_status = '{LATE}'), false) AS is_late
 FROM clean_lines GROUP BY order_id"""
 
@@ -487,3 +492,48 @@ p AS (SELECT x.product_card_id AS product_a, y.product_card_id AS product_b, COU
       FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_card_id < y.product_card_id GROUP BY 1, 2)
 SELECT product_a, product_b, orders, na.n AS orders_a, nb.n AS orders_b
 FROM p JOIN n na ON na.product_card_id = product_a JOIN n nb ON nb.product_card_id = product_b"""
+
+
+def customer_rfm_scores_of(lines: DataFrame, work_root: str | None = None) -> DataFrame:
+    """Recency, frequency and spend per customer, each scored 1-5 in near-equal groups.
+
+    Scores rank every customer, so each ranking numbers the rows of a
+    distributed sort (``with_global_index``) rather than running ``ntile`` over
+    one unpartitioned window. Rank 1 is the best customer (smallest recency,
+    largest frequency or spend; ties to the smaller id); groups are as equal as
+    possible with the larger ones first, and the first group scores 5.
+    """
+    spark = lines.sparkSession
+    per_customer = lines.groupBy("customer_id").agg(
+        F.max("order_date").alias("_last"), F.count_distinct("order_id").alias("frequency"),
+        F.coalesce(F.sum(exact("sales")), F.lit(0).cast("decimal(38,10)")).alias("_money"))
+    as_of = lines.agg(F.max("order_date").alias("_as_of"), F.count_distinct("customer_id").alias("_n"))
+    base = per_customer.withColumn("_one", F.lit(1)).join(F.broadcast(as_of.withColumn("_one", F.lit(1))), "_one")
+    base = base.withColumn("recency_days", F.datediff("_as_of", "_last").cast("int")).select(
+        "customer_id", "recency_days", "frequency", "_money", "_n")
+    scored = base
+    for score, order in (("r_score", [F.asc("recency_days"), F.asc("customer_id")]),
+                         ("f_score", [F.desc("frequency"), F.asc("customer_id")]),
+                         ("m_score", [F.desc("_money"), F.asc("customer_id")])):
+        idx = with_global_index(spark, base.select("customer_id", "recency_days", "frequency", "_money", "_n"),
+                                order, "_i", work_root)
+        s = idx.select("customer_id", (6 - equal_groups(F.col("_i"), F.col("_n"), 5)).alias(score))
+        scored = scored.join(s, "customer_id")
+    return scored.select("customer_id", "recency_days", "frequency", rounded("_money", 2).alias("monetary"),
+                         "r_score", "f_score", "m_score")
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str, work_root: str | None = None) -> DataFrame:
+    return customer_rfm_scores_of(clean_lines(spark, source_dir), work_root)
+
+
+CUSTOMER_RFM_SCORES_SQL = f"""WITH {CLEAN_LINES_CTE},
+c AS (SELECT customer_id, MAX(order_date) AS last, COUNT(DISTINCT order_id) AS frequency,
+        COALESCE(SUM(CAST(sales AS DECIMAL(30,10))), 0) AS money FROM clean_lines GROUP BY 1),
+a AS (SELECT MAX(order_date) AS as_of FROM clean_lines)
+SELECT customer_id, CAST(datediff('day', last, as_of) AS INT) AS recency_days, frequency,
+  CAST(ROUND(money, 2) AS DOUBLE) AS monetary,
+  CAST(6 - NTILE(5) OVER (ORDER BY datediff('day', last, as_of) ASC, customer_id ASC) AS INT) AS r_score,
+  CAST(6 - NTILE(5) OVER (ORDER BY frequency DESC, customer_id ASC) AS INT) AS f_score,
+  CAST(6 - NTILE(5) OVER (ORDER BY money DESC, customer_id ASC) AS INT) AS m_score
+FROM c, a"""

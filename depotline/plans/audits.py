@@ -283,7 +283,8 @@ v AS (SELECT order_id, order_item_id, COUNT(*) AS n FROM (
         SELECT DISTINCT * EXCLUDE (landing_file, landed_at) FROM k) GROUP BY 1, 2)
 SELECT k.order_id, k.order_item_id, COUNT(*) AS copies, ANY_VALUE(v.n) AS versions,
   MIN(landed_at) AS first_landed_at, MAX(landed_at) AS last_landed_at,
-  list_sort(list(DISTINCT order_status) FILTER (WHERE order_status IS NOT NULL)) AS order_statuses
+  COALESCE(list_sort(list(DISTINCT order_status) FILTER (WHERE order_status IS NOT NULL)), [])
+    AS order_statuses
 FROM k JOIN v ON k.order_id = v.order_id AND k.order_item_id IS NOT DISTINCT FROM v.order_item_id
 GROUP BY 1, 2 HAVING COUNT(*) > 1"""
 

@@ -24,6 +24,7 @@ from depotline.operators.cleaning import (
     stamp_ingest,
     standardize_names,
 )
+from depotline.plans.oracle_sql import BRONZE_CTE
 from depotline.sources.tables import fresh_work_root, read_table, write_partitioned
 
 
@@ -140,3 +141,18 @@ def silver_transform(spark: SparkSession, source_dir: str, work_root: str | None
 def sensitive_column_scrub(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every landed row without the personal and junk columns, under standard names."""
     return raw_lines(spark, source_dir).transform(drop_sensitive).transform(standardize_names)
+
+
+QUALITY_GATE_REPORT_SQL = f"""WITH {BRONZE_CTE},
+k AS (SELECT order_id, order_item_id,
+        (order_id IS NULL OR customer_id IS NULL OR order_date IS NULL) AS null_key, COUNT(*) AS n
+      FROM bronze GROUP BY 1, 2, 3)
+SELECT CAST(COALESCE(SUM(n), 0) AS BIGINT) AS rows_before,
+  CAST(COALESCE(SUM(n) FILTER (WHERE null_key), 0) AS BIGINT) AS null_key_rows,
+  CAST(COALESCE(SUM(n - 1) FILTER (WHERE NOT null_key), 0) AS BIGINT) AS duplicate_rows,
+  COUNT(*) FILTER (WHERE NOT null_key) AS rows_after,
+  CAST(COALESCE(SUM(n), 0) - COUNT(*) FILTER (WHERE NOT null_key) AS BIGINT) AS rows_dropped
+FROM k"""
+
+SENSITIVE_COLUMN_SCRUB_SQL = (f"SELECT * EXCLUDE ({', '.join(schema.SENSITIVE_COLUMNS)}) "
+                              f"FROM {schema.ORDER_LINES}")

@@ -31,16 +31,16 @@ from depotline.plans.oracle_sql import CLEAN_LINES_CTE, pct_sql, round_sql
 from depotline.schema import ADVANCE, CANCELED, LATE, ON_TIME
 from depotline.sources.tables import fresh_work_root, write_table
 
-_status = F.col("delivery_status")
-_real = F.col("days_shipping_real")
-_sched = F.col("days_shipping_scheduled")
+def _status():
+    return F.col("delivery_status")
 
 
 def _outcome_orders(lines: DataFrame, dims: list[str], with_canceled: bool) -> DataFrame:
-    flags = {"late": _status == LATE, "on_time": _status == ON_TIME, "advance": _status == ADVANCE}
+    status, real, sched = _status(), F.col("days_shipping_real"), F.col("days_shipping_scheduled")
+    flags = {"late": status == LATE, "on_time": status == ON_TIME, "advance": status == ADVANCE}
     if with_canceled:
-        flags["canceled"] = _status == CANCELED
-    aggs = line_sum("real", _real) + line_sum("sched", _sched) + line_sum("delay", _real - _sched)
+        flags["canceled"] = status == CANCELED
+    aggs = line_sum("real", real) + line_sum("sched", sched) + line_sum("delay", real - sched)
     orders = per_order(lines, dims, flags, aggs)
     return orders.groupBy(*dims).agg(
         orders_total().alias("total_orders"),
