@@ -13,6 +13,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
@@ -40,16 +41,28 @@ def fresh_work_root(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "depotline", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def write_partitioned(df: DataFrame, path: str, key: str = "order_date") -> None:
+def _spread(df: DataFrame, key: str, files_per_key: int, partitions: int | None) -> DataFrame:
+    """Hash-partition rows by ``key`` (and a salt when a key should span several files)."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if files_per_key <= 1:
+        return df.repartition(n, key)
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_key))
+    return df.repartition(n, F.col(key), salt)
+
+
+def write_partitioned(df: DataFrame, path: str, key: str = "order_date", files_per_key: int = 1,
+                      partitions: int | None = None) -> None:
     """Replace the whole table at ``path``, one folder per value of ``key``.
 
-    Overwrite is static, whatever the session says: days absent from ``df``
-    disappear. Rows are first rebalanced by ``key`` so each task writes few
-    days; with adaptive execution a very large day is split over several tasks
-    instead of landing in one.
+    Overwrite is static, whatever the session says: values absent from ``df``
+    disappear. Rows are hash-partitioned by ``key`` over ``partitions`` tasks
+    (default: the session's shuffle partition count), so every task writes one
+    file for each of its days and the days spread over all tasks. A day that
+    is too large for one file is split by ``files_per_key``: rows are salted by
+    a hash of their content into that many files.
     """
     (
-        df.hint("rebalance", key)
+        _spread(df, key, files_per_key, partitions)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(key)
@@ -57,10 +70,11 @@ def write_partitioned(df: DataFrame, path: str, key: str = "order_date") -> None
     )
 
 
-def replace_partitions(df: DataFrame, path: str, key: str = "order_date") -> None:
+def replace_partitions(df: DataFrame, path: str, key: str = "order_date", files_per_key: int = 1,
+                       partitions: int | None = None) -> None:
     """Replace only the ``key`` partitions present in ``df``; others stay untouched."""
     (
-        df.hint("rebalance", key)
+        _spread(df, key, files_per_key, partitions)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(key)
