@@ -14,7 +14,6 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +22,13 @@ from depotline.functions.dates import parse_local_date
 from depotline.operators.cleaning import latest_first
 from depotline.plans.audits import compact_status_feed
 from depotline.plans.layers import bronze_lines, raw_lines, silver_lines, write_silver
-from depotline.sources.tables import fresh_work_root, read_table, replace_partitions, write_partitioned
+from depotline.sources.tables import (
+    fresh_work_root,
+    read_if_present,
+    read_table,
+    replace_partitions,
+    write_partitioned,
+)
 
 PARTITION = "order_date"
 
@@ -35,13 +40,7 @@ def _key_match(left: DataFrame, right: DataFrame, null_safe_item: bool = True):
 
 
 def _try_read(spark: SparkSession, path: str, schema_like=None) -> DataFrame | None:
-    try:
-        reader = spark.read if schema_like is None else spark.read.schema(schema_like)
-        df = reader.parquet(path)
-        df.schema  # resolve now so a missing path fails here
-        return df
-    except AnalysisException:
-        return None
+    return read_if_present(spark, path, schema_like)
 
 
 def _empty_partitions(spark: SparkSession, path: str, days: list[dt.date], row_schema) -> None:
