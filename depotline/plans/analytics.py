@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from depotline.functions.dates import month_start, week_start
+from depotline import schema
+from depotline.functions.dates import month_start, utc_date, week_start
 from depotline.functions.numeric import exact, mean, pct, rounded
 from depotline.operators.measures import line_sum, orders_flagged, orders_total, per_order
 from depotline.operators.ranking import equal_groups, top_k, top_k_per_group, with_global_index
 from depotline.plans.layers import clean_lines
 from depotline.plans.oracle_sql import CLEAN_LINES_CTE, pct_sql, round_sql
+from depotline.sources.tables import read_table
 from depotline.schema import CANCELED, LATE, ON_TIME, ADVANCE
 
 def _status():
@@ -537,3 +539,35 @@ SELECT customer_id, CAST(datediff('day', last, as_of) AS INT) AS recency_days, f
   CAST(6 - NTILE(5) OVER (ORDER BY frequency DESC, customer_id ASC) AS INT) AS f_score,
   CAST(6 - NTILE(5) OVER (ORDER BY money DESC, customer_id ASC) AS INT) AS m_score
 FROM c, a"""
+
+
+def view_to_order_conversion_of(views: DataFrame, lines: DataFrame) -> DataFrame:
+    """Successful product views against ordered lines per product name and day.
+
+    Both sides are aggregated to one row per (product, day) before a full
+    outer join on that key, so the join moves two small tables, not the log.
+    """
+    ok = views.where(F.col("product_name").isNotNull() & (F.col("http_status") == 200)).dropDuplicates()
+    v = ok.groupBy("product_name", utc_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("views"))
+    o = lines.where(F.col("product_name").isNotNull()).groupBy(
+        "product_name", F.col("order_date").alias("day")).agg(F.count(F.lit(1)).alias("ordered_lines"))
+    j = v.join(o, ["product_name", "day"], "full_outer").select(
+        "product_name", "day", F.coalesce("views", F.lit(0)).cast("long").alias("views"),
+        F.coalesce("ordered_lines", F.lit(0)).cast("long").alias("ordered_lines"))
+    return j.withColumn("conversion_pct", pct("ordered_lines", "views"))
+
+
+def view_to_order_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return view_to_order_conversion_of(read_table(spark, source_dir, schema.PRODUCT_VIEWS),
+                                       clean_lines(spark, source_dir))
+
+
+VIEW_TO_ORDER_CONVERSION_SQL = f"""WITH {CLEAN_LINES_CTE},
+v AS (SELECT product_name, CAST(timezone('UTC', event_time) AS DATE) AS day, COUNT(*) AS views
+      FROM (SELECT DISTINCT * FROM product_views WHERE product_name IS NOT NULL AND http_status = 200) GROUP BY 1, 2),
+o AS (SELECT product_name, order_date AS day, COUNT(*) AS ordered_lines FROM clean_lines
+      WHERE product_name IS NOT NULL GROUP BY 1, 2)
+SELECT COALESCE(v.product_name, o.product_name) AS product_name, COALESCE(v.day, o.day) AS day,
+  CAST(COALESCE(views, 0) AS BIGINT) AS views, CAST(COALESCE(ordered_lines, 0) AS BIGINT) AS ordered_lines,
+  {pct_sql('COALESCE(ordered_lines, 0)', 'COALESCE(views, 0)')} AS conversion_pct
+FROM v FULL OUTER JOIN o ON v.product_name = o.product_name AND v.day = o.day"""

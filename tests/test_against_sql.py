@@ -46,6 +46,7 @@ CASES = [
     (analytics.customer_cohort_retention, analytics.CUSTOMER_COHORT_RETENTION_SQL, False),
     (analytics.product_pair_baskets, analytics.PRODUCT_PAIR_BASKETS_SQL, False),
     (analytics.customer_rfm_scores, analytics.CUSTOMER_RFM_SCORES_SQL, False),
+    (analytics.view_to_order_conversion, analytics.VIEW_TO_ORDER_CONVERSION_SQL, False),
     (audits.raw_line_quarantine, audits.RAW_LINE_QUARANTINE_SQL, False),
     (audits.landing_manifest_reconcile, audits.LANDING_MANIFEST_RECONCILE_SQL, False),
     (audits.label_variant_audit, audits.LABEL_VARIANT_AUDIT_SQL, False),
