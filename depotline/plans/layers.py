@@ -8,7 +8,9 @@ order line (the latest landed).
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from depotline.operators.cleaning import (
     standardize_names,
 )
 from depotline.plans.oracle_sql import BRONZE_CTE
-from depotline.sources.tables import fresh_work_root, read_table, write_partitioned
+from depotline.sources.tables import fresh_work_root, read_table, shared_root, table_path, write_partitioned
 
 
 def raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,11 +55,66 @@ def silver_lines(bronze: DataFrame, run_ts=None) -> DataFrame:
     return out
 
 
-def clean_lines(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:
+def compute_clean_lines(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:
     """Silver rows computed from the landed lines, without writing anything."""
     return silver_lines(bronze_lines(raw_lines(spark, source_dir), run_ts), run_ts)
 
 
+# Bump when the cleaning rules change, so stored snapshots of older rules are not reused.
+SILVER_RULES_VERSION = "1"
+
+
+def _source_fingerprint(spark: SparkSession, path: str) -> str:
+    """Digest of every file under ``path`` (name, size, modification time) and the cleaning rules."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(root, True)
+    entries = []
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    digest = hashlib.sha256("\n".join([SILVER_RULES_VERSION, *sorted(entries)]).encode()).hexdigest()
+    return digest[:24]
+
+
+def silver_snapshot(spark: SparkSession, source_dir: str) -> str:
+    """Path of a stored silver table for the landed lines as they are now, written once.
+
+    Analyses read clean lines; rebuilding silver for each of them would rescan
+    and re-deduplicate every landed line. Instead silver is written once per
+    version of the input (a digest of its files) under the shared folder and
+    read back with column pruning. A new landed file changes the digest, so a
+    stale snapshot is never read. Writers stage to a private folder and rename,
+    so concurrent jobs never see a half-written snapshot.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    key = _source_fingerprint(spark, table_path(source_dir, schema.ORDER_LINES))
+    final = os.path.join(shared_root(spark), "depotline", "silver-snapshots", key)
+    final_path = jvm.org.apache.hadoop.fs.Path(final)
+    fs = final_path.getFileSystem(conf)
+    if not fs.exists(final_path):
+        staging = f"{final}-staging-{uuid.uuid4().hex[:12]}"
+        compute_clean_lines(spark, source_dir).write.mode("overwrite").parquet(staging)
+        fs.mkdirs(final_path.getParent())
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final_path) and not fs.exists(final_path):
+            raise RuntimeError(f"could not publish silver snapshot at {final}")
+    return final
+
+
+def clean_lines(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:
+    """Silver rows of the landed lines in ``source_dir``.
+
+    With a fixed ``run_ts`` the rows are computed directly, carrying that stamp;
+    otherwise they are read from the stored snapshot for the current input.
+    """
+    if run_ts is not None:
+        return compute_clean_lines(spark, source_dir, run_ts)
+    like = compute_clean_lines(spark, source_dir)
+    return spark.read.schema(like.schema).parquet(silver_snapshot(spark, source_dir)).select(*like.columns)
+
+
 def bronze_schema_of(df: DataFrame):
     return df.schema
 
