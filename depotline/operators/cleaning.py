@@ -17,6 +17,7 @@ from depotline.schema import (
     RAW_HEADER_RENAMES,
     REQUIRED_COLUMNS,
     SENSITIVE_COLUMNS,
+    SENSITIVE_EXPORT_HEADERS,
 )
 
 
@@ -49,9 +50,9 @@ def parse_shipping_date(df: DataFrame, source: str = "shipping_date_raw", target
 
 
 def drop_sensitive(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Remove personal and junk columns, matching names without regard to case."""
-    doomed = {c.lower() for c in (columns or SENSITIVE_COLUMNS)}
-    doomed |= {h.lower() for h, n in RAW_HEADER_RENAMES.items() if n in doomed}
+    """Remove personal and junk columns (standard or export names), ignoring case."""
+    names = columns or SENSITIVE_COLUMNS + SENSITIVE_EXPORT_HEADERS
+    doomed = {c.lower() for c in names}
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in doomed])
 
 

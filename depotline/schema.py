@@ -133,6 +133,15 @@ SENSITIVE_COLUMNS = [
     "product_image",
 ]
 
+# The same columns under the original export's CSV headers.
+SENSITIVE_EXPORT_HEADERS = [
+    "Customer Email",
+    "Customer Password",
+    "Customer Street",
+    "Product Description",
+    "Product Image",
+]
+
 # A line is named by these two columns; a null item id is one value.
 LINE_KEY = ["order_id", "order_item_id"]
 
