@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.plans.layers import bronze_lines, raw_lines, silver_lines, write_bronze, write_silver
+from depotline.plans.layers import bronze_lines, raw_lines, silver_snapshot, write_bronze, write_silver
 from depotline.plans.marts import MART_BUILDERS, write_mart
 from depotline.sources.tables import fresh_work_root
 
@@ -40,12 +40,15 @@ def refresh_marts(spark: SparkSession, silver_path: str, root: str) -> dict[str,
     return written
 
 
-def gold_refresh(spark: SparkSession, source_dir: str, work_root: str | None = None, run_ts=None) -> DataFrame:
-    """Write silver from the landed lines, rebuild the three marts from it, report rows per mart."""
+def gold_refresh(spark: SparkSession, source_dir: str, work_root: str | None = None,
+                 silver_path: str | None = None) -> DataFrame:
+    """Rebuild the three marts from a stored silver table and report rows per mart.
+
+    ``silver_path`` names the silver table; by default it is the stored silver
+    snapshot of the landed lines in ``source_dir``.
+    """
     root = work_root or fresh_work_root(spark, "gold_refresh")
-    silver_path = os.path.join(root, "silver")
-    write_silver(bronze_lines(raw_lines(spark, source_dir), run_ts), silver_path, run_ts)
-    marts = refresh_marts(spark, silver_path, os.path.join(root, "gold"))
+    marts = refresh_marts(spark, silver_path or silver_snapshot(spark, source_dir), os.path.join(root, "gold"))
     return _row_counts(spark, marts, "mart")
 
 
