@@ -33,9 +33,12 @@ def stamp_ingest(df: DataFrame, run_ts=None, file_column: str | None = "landing_
     """Add ``ingestion_timestamp`` and ``source_file_name``.
 
     The file name comes from ``file_column`` (the file that carried each row),
-    or is the constant ``file_name`` when there is no such column.
+    or is the constant ``file_name``; with neither, it is the name of the file
+    the row was read from.
     """
     source = F.col(file_column) if file_column and file_name is None else F.lit(file_name)
+    if file_column is None and file_name is None:
+        source = F.col("_metadata.file_name")
     return df.withColumns({"ingestion_timestamp": _stamp(run_ts), "source_file_name": source.cast("string")})
 
 

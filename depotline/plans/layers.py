@@ -35,11 +35,17 @@ def raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, schema.ORDER_LINES)
 
 
-def bronze_lines(raw: DataFrame, run_ts=None) -> DataFrame:
-    """Landed rows plus ``ingestion_timestamp``, ``source_file_name`` and ``order_date``."""
-    out = raw.transform(standardize_names).transform(stamp_ingest, run_ts).transform(parse_order_date)
-    return out.select(*[c for c in raw.columns if c in out.columns and c not in schema.BRONZE_STAMP_COLUMNS],
-                      *schema.BRONZE_STAMP_COLUMNS) if out.columns != raw.columns else out
+def bronze_lines(raw: DataFrame, run_ts=None, file_name: str | None = None) -> DataFrame:
+    """Landed rows, names unchanged, plus ``ingestion_timestamp``, ``source_file_name`` and ``order_date``.
+
+    The order date text is read from ``order_date_raw``, or from the export's
+    own header when the file still carries it. The file name comes from the
+    ``landing_file`` column, or is ``file_name`` for input without one.
+    """
+    export = {v: k for k, v in schema.RAW_HEADER_RENAMES.items()}["order_date_raw"]
+    source = "order_date_raw" if "order_date_raw" in raw.columns else export
+    return (raw.transform(stamp_ingest, run_ts, "landing_file" if "landing_file" in raw.columns else None, file_name)
+            .transform(parse_order_date, f"`{source}`"))
 
 
 def silver_lines(bronze: DataFrame, run_ts=None) -> DataFrame:
@@ -115,10 +121,6 @@ def clean_lines(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:
     return spark.read.schema(like.schema).parquet(silver_snapshot(spark, source_dir)).select(*like.columns)
 
 
-def bronze_schema_of(df: DataFrame):
-    return df.schema
-
-
 def write_bronze(bronze: DataFrame, path: str) -> int:
     """Replace the bronze table at ``path``; return the number of rows written."""
     obs = Observation("bronze_rows")

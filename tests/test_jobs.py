@@ -11,7 +11,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from depotline.functions.dates import parse_local_date
-from depotline.plans import approx, incremental, layers, models, pipeline
+from depotline.plans import approx, incremental, layers, models, refresh
 from depotline.plans.oracle_sql import BRONZE_CTE, CLEAN_LINES_CTE
 from depotline.sources.landed_csv import read_landed_csv, write_landed_csv
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of
@@ -52,9 +52,9 @@ def test_silver_transform_matches_clean_lines(spark, work_root, folder):
 
 def test_full_refresh_rerun_on_smaller_input_leaves_nothing_stale(spark, work_root, tmp_path):
     counts = {r.table_name: r.rows_written for r in
-              pipeline.full_refresh(spark, data_dir("sf0.01"), work_root, RUN_TS).collect()}
+              refresh.full_refresh(spark, data_dir("sf0.01"), work_root, RUN_TS).collect()}
     assert counts["bronze"] == spark.read.parquet(os.path.join(data_dir("sf0.01"), "order_lines_raw.parquet")).count()
-    small = pipeline.full_refresh(spark, data_dir("sf0.001"), work_root, RUN_TS)
+    small = refresh.full_refresh(spark, data_dir("sf0.001"), work_root, RUN_TS)
     small_counts = {r.table_name: r.rows_written for r in small.collect()}
     raw_small = spark.read.parquet(os.path.join(data_dir("sf0.001"), "order_lines_raw.parquet"))
     assert small_counts["bronze"] == raw_small.count()
@@ -66,7 +66,7 @@ def test_full_refresh_rerun_on_smaller_input_leaves_nothing_stale(spark, work_ro
 
 
 def test_gold_refresh_reports_each_mart(spark, work_root):
-    counts = {r.mart: r.rows_written for r in pipeline.gold_refresh(spark, data_dir("odd"), work_root).collect()}
+    counts = {r.mart: r.rows_written for r in refresh.gold_refresh(spark, data_dir("odd"), work_root).collect()}
     assert set(counts) == {"delivery_performance", "supplier_performance", "shipping_analysis"}
     for mart, n in counts.items():
         assert spark.read.parquet(os.path.join(work_root, "gold", mart)).count() == n

@@ -124,7 +124,7 @@ def test_quality_counts_add_up(spark):
 
 
 def _gold_lines(spark):
-    """Four one-line orders in two markets, as in the original pipeline's own tests."""
+    """Four made-up one-line orders in two markets."""
     rows = [
         (1, 101, 10, D(2018, 1, 15), "Europe", "Western Europe", "Late delivery", 1, 4, 2, "Second Class",
          "Fan Shop", "Fishing", 2, 200.0, 20.0, 0.1, 0.1, 100.0),
@@ -143,7 +143,7 @@ def _gold_lines(spark):
         "order_item_profit_ratio double, product_price double"))
 
 
-def test_marts_on_reference_cases(spark):
+def test_marts_on_four_orders(spark):
     lines = _gold_lines(spark)
     g1 = [tuple(r) for r in delivery_performance_mart(lines).collect()]
     assert g1 == [("Europe", "Western Europe", 2, 1, 1, 0, 0, 3.0, 2.0, 1.0, 50.0),
@@ -156,7 +156,7 @@ def test_marts_on_reference_cases(spark):
                   ("Standard Class", "LATAM", 2, 2.0, 4.0, -2.0, 0, 0, 1, 0.0, 0.0, 50.0)]
 
 
-def test_reports_on_reference_cases(spark):
+def test_reports_on_four_orders(spark):
     lines = _gold_lines(spark)
     summary = reports.delivery_summary_of(delivery_performance_mart(lines))
     assert [tuple(r) for r in summary.collect()] == [("Europe", 2, 1, 50.0), ("LATAM", 2, 0, 0.0)]
@@ -201,3 +201,20 @@ def test_zero_revenue_margin_is_null_and_null_rates_never_win(spark):
 
 def test_sensitive_columns_never_reach_silver():
     assert not set(schema.SENSITIVE_COLUMNS) & set(schema.silver_columns())
+
+
+def test_export_headers_stay_in_bronze_and_are_renamed_in_silver(spark):
+    from depotline.plans.layers import bronze_lines, silver_lines
+    # Made-up lines under the original export's headers.
+    rows = [(1, 101, 10, "1/15/2018 10:30", "1/20/2018 9:00", "a@x.example", "pw", dt.datetime(2018, 1, 21)),
+            (2, 102, 11, "3/5/2017 8:00", "3/10/2017 14:00", "b@x.example", "pw", dt.datetime(2017, 3, 11))]
+    raw = spark.createDataFrame(rows, "`Order Id` long, `Order Item Id` long, `Customer Id` long, "
+                                "`order date (DateOrders)` string, `shipping date (DateOrders)` string, "
+                                "`Customer Email` string, `Customer Password` string, landed_at timestamp")
+    bronze = bronze_lines(raw, "2026-05-23 00:00:00", file_name="export.csv")
+    assert bronze.columns == raw.columns + ["ingestion_timestamp", "source_file_name", "order_date"]
+    assert [r.order_date for r in bronze.orderBy("Order Id").collect()] == [D(2018, 1, 15), D(2017, 3, 5)]
+    silver = silver_lines(bronze).orderBy("order_id")
+    assert "customer_email" not in silver.columns and "Customer Email" not in silver.columns
+    assert [(r.order_id, r.shipping_date) for r in silver.collect()] == [(1, D(2018, 1, 20)), (2, D(2017, 3, 10))]
+    assert {r.source_file_name for r in silver.collect()} == {"export.csv"}
