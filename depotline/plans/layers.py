@@ -27,7 +27,14 @@ from depotline.operators.cleaning import (
     standardize_names,
 )
 from depotline.plans.oracle_sql import BRONZE_CTE
-from depotline.sources.tables import fresh_work_root, read_table, shared_root, table_path, write_partitioned
+from depotline.sources.tables import (
+    files_per_value,
+    fresh_work_root,
+    read_table,
+    shared_root,
+    table_path,
+    write_partitioned,
+)
 
 
 def raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,10 +128,21 @@ def clean_lines(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:
     return spark.read.schema(like.schema).parquet(silver_snapshot(spark, source_dir)).select(*like.columns)
 
 
+def day_files(bronze: DataFrame) -> DataFrame:
+    """Files to write per order date, from a count of bronze rows per day.
+
+    Reads only the order date text, so it is a narrow scan; silver has at most
+    as many rows per day as bronze, so the same plan serves both layers.
+    """
+    counts = bronze.groupBy("order_date").agg(F.count(F.lit(1)).alias("rows"))
+    return files_per_value(counts, "order_date")
+
+
 def write_bronze(bronze: DataFrame, path: str) -> int:
     """Replace the bronze table at ``path``; return the number of rows written."""
     obs = Observation("bronze_rows")
-    write_partitioned(bronze.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+    write_partitioned(bronze.observe(obs, F.count(F.lit(1)).alias("rows")), path,
+                      files_per_key=day_files(bronze))
     return int(obs.get["rows"])
 
 
@@ -183,7 +201,7 @@ def write_silver(bronze: DataFrame, path: str, run_ts=None) -> dict[str, int]:
     before, after = Observation("silver_before"), Observation("silver_after")
     observed = bronze.observe(before, F.count(F.lit(1)).alias("rows"))
     silver = silver_lines(observed, run_ts).observe(after, F.count(F.lit(1)).alias("rows"))
-    write_partitioned(silver, path)
+    write_partitioned(silver, path, files_per_key=day_files(bronze))
     b, a = int(before.get["rows"]), int(after.get["rows"])
     return {"rows_before": b, "rows_after": a, "rows_dropped": b - a}
 

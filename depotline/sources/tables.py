@@ -55,25 +55,46 @@ def fresh_work_root(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "depotline", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def _spread(df: DataFrame, key: str, files_per_key: int, partitions: int | None) -> DataFrame:
-    """Hash-partition rows by ``key`` (and a salt when a key should span several files)."""
+# Rows per output file when a partition value is split over several files.
+ROWS_PER_FILE = 2_000_000
+# One row per partition value; tables of more values than this are not broadcast.
+MAX_KEYS_BROADCAST = 100_000
+
+
+def files_per_value(counts: DataFrame, key: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """From (key, rows) counts, the number of files each key value should be written as."""
+    return counts.select(key, F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(rows_per_file)))
+                         .cast("int").alias("_files"))
+
+
+def _spread(df: DataFrame, key: str, files_per_key: int | DataFrame, partitions: int | None) -> DataFrame:
+    """Hash-partition rows by ``key``, salting values that should span several files."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    if isinstance(files_per_key, DataFrame):
+        plan = files_per_key
+        if plan.limit(MAX_KEYS_BROADCAST + 1).count() <= MAX_KEYS_BROADCAST:
+            plan = F.broadcast(plan)
+        salted = df.join(plan, df[key].eqNullSafe(plan[key]), "left").drop(plan[key])
+        salt = F.pmod(row_hash, F.coalesce(F.col("_files"), F.lit(1)))
+        return salted.repartition(n, F.col(key), salt).drop("_files")
     if files_per_key <= 1:
         return df.repartition(n, key)
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_key))
-    return df.repartition(n, F.col(key), salt)
+    return df.repartition(n, F.col(key), F.pmod(row_hash, F.lit(files_per_key)))
 
 
-def write_partitioned(df: DataFrame, path: str, key: str = "order_date", files_per_key: int = 1,
+def write_partitioned(df: DataFrame, path: str, key: str = "order_date", files_per_key: int | DataFrame = 1,
                       partitions: int | None = None) -> None:
     """Replace the whole table at ``path``, one folder per value of ``key``.
 
     Overwrite is static, whatever the session says: values absent from ``df``
     disappear. Rows are hash-partitioned by ``key`` over ``partitions`` tasks
     (default: the session's shuffle partition count), so every task writes one
-    file for each of its days and the days spread over all tasks. A day that
-    is too large for one file is split by ``files_per_key``: rows are salted by
-    a hash of their content into that many files.
+    file for each of its values and the values spread over all tasks. A value
+    too large for one file is split: ``files_per_key`` is either one count for
+    every value or a (key, _files) table from ``files_per_value``, and rows of
+    a split value are salted by a hash of their content. So a day holding a
+    third of all rows is written by many tasks, not one.
     """
     (
         _spread(df, key, files_per_key, partitions)
@@ -84,7 +105,7 @@ def write_partitioned(df: DataFrame, path: str, key: str = "order_date", files_p
     )
 
 
-def replace_partitions(df: DataFrame, path: str, key: str = "order_date", files_per_key: int = 1,
+def replace_partitions(df: DataFrame, path: str, key: str = "order_date", files_per_key: int | DataFrame = 1,
                        partitions: int | None = None) -> None:
     """Replace only the ``key`` partitions present in ``df``; others stay untouched."""
     (
