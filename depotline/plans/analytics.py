@@ -571,3 +571,54 @@ SELECT COALESCE(v.product_name, o.product_name) AS product_name, COALESCE(v.day,
   CAST(COALESCE(views, 0) AS BIGINT) AS views, CAST(COALESCE(ordered_lines, 0) AS BIGINT) AS ordered_lines,
   {pct_sql('COALESCE(ordered_lines, 0)', 'COALESCE(views, 0)')} AS conversion_pct
 FROM v FULL OUTER JOIN o ON v.product_name = o.product_name AND v.day = o.day"""
+
+
+def shipping_lead_time_of(lines: DataFrame) -> DataFrame:
+    """Days from order date to shipping date per market and shipping mode.
+
+    Over lines whose shipping date parses: mean lead days (rounded to 2), the
+    longest lead, and the share of lines shipped on the order day.
+    """
+    dated = lines.where(F.col("shipping_date").isNotNull()).withColumn(
+        "_lead", F.datediff("shipping_date", "order_date"))
+    g = dated.groupBy("market", "shipping_mode").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("_lead").alias("_sum"), F.max("_lead").alias("max_lead_days"),
+        F.count_if(F.col("_lead") == 0).alias("_same_day"))
+    return g.select("market", "shipping_mode", "lines", mean("_sum", "lines", 2).alias("avg_lead_days"),
+                    F.col("max_lead_days").cast("int").alias("max_lead_days"),
+                    pct("_same_day", "lines").alias("same_day_pct"))
+
+
+def shipping_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shipping_lead_time_of(clean_lines(spark, source_dir))
+
+
+def market_profitability_of(lines: DataFrame) -> DataFrame:
+    """Orders, revenue, profit and margin per market and order region."""
+    dims = ["market", "order_region"]
+    orders = per_order(lines, dims, None, [F.sum(exact("sales")).alias("s"),
+                                           F.sum(exact("order_profit_per_order")).alias("p")])
+    g = orders.groupBy(*dims).agg(orders_total().alias("orders"), F.round(F.sum("s"), 2).alias("rev"),
+                                  F.round(F.sum("p"), 2).alias("prof"))
+    return g.select(*dims, "orders", F.col("rev").cast("double").alias("revenue"),
+                    F.col("prof").cast("double").alias("profit"),
+                    rounded(F.try_divide(F.col("prof") * 100, F.col("rev")), 2).alias("margin_pct"))
+
+
+def market_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market_profitability_of(clean_lines(spark, source_dir))
+
+
+SHIPPING_LEAD_TIME_SQL = f"""WITH {CLEAN_LINES_CTE},
+d AS (SELECT market, shipping_mode, datediff('day', order_date, shipping_date) AS lead FROM clean_lines
+      WHERE shipping_date IS NOT NULL)
+SELECT market, shipping_mode, COUNT(*) AS lines, {round_sql('AVG(lead)', 2)} AS avg_lead_days,
+  CAST(MAX(lead) AS INT) AS max_lead_days, {pct_sql('COUNT(*) FILTER (WHERE lead = 0)', 'COUNT(*)')} AS same_day_pct
+FROM d GROUP BY 1, 2"""
+
+MARKET_PROFITABILITY_SQL = f"""WITH {CLEAN_LINES_CTE},
+g AS (SELECT market, order_region, COUNT(DISTINCT order_id) AS orders,
+        ROUND(SUM(CAST(sales AS DECIMAL(30,10))), 2) AS rev,
+        ROUND(SUM(CAST(order_profit_per_order AS DECIMAL(30,10))), 2) AS prof FROM clean_lines GROUP BY 1, 2)
+SELECT market, order_region, orders, CAST(rev AS DOUBLE) AS revenue, CAST(prof AS DOUBLE) AS profit,
+  {pct_sql('prof', 'rev')} AS margin_pct FROM g"""

@@ -47,6 +47,8 @@ CASES = [
     (analytics.product_pair_baskets, analytics.PRODUCT_PAIR_BASKETS_SQL, False),
     (analytics.customer_rfm_scores, analytics.CUSTOMER_RFM_SCORES_SQL, False),
     (analytics.view_to_order_conversion, analytics.VIEW_TO_ORDER_CONVERSION_SQL, False),
+    (analytics.shipping_lead_time, analytics.SHIPPING_LEAD_TIME_SQL, False),
+    (analytics.market_profitability, analytics.MARKET_PROFITABILITY_SQL, False),
     (audits.raw_line_quarantine, audits.RAW_LINE_QUARANTINE_SQL, False),
     (audits.landing_manifest_reconcile, audits.LANDING_MANIFEST_RECONCILE_SQL, False),
     (audits.label_variant_audit, audits.LABEL_VARIANT_AUDIT_SQL, False),
