@@ -218,3 +218,14 @@ def test_export_headers_stay_in_bronze_and_are_renamed_in_silver(spark):
     assert "customer_email" not in silver.columns and "Customer Email" not in silver.columns
     assert [(r.order_id, r.shipping_date) for r in silver.collect()] == [(1, D(2018, 1, 20)), (2, D(2017, 3, 10))]
     assert {r.source_file_name for r in silver.collect()} == {"export.csv"}
+
+
+def test_export_csv_read_with_inferred_types(spark, tmp_path):
+    from depotline.sources.landed_csv import read_export_csv
+    # A made-up two-line export in Latin-1 with an accent and a quoted comma.
+    path = tmp_path / "export.csv"
+    path.write_bytes('Order Id,Customer City,Sales\n1,"Bogotá, D.C.",10.5\n2,Lima,3\n'.encode("latin-1"))
+    df = read_export_csv(spark, str(path), encoding="ISO-8859-1")
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [
+        ("Order Id", "int"), ("Customer City", "string"), ("Sales", "double")]
+    assert [r["Customer City"] for r in df.orderBy("Order Id").collect()] == ["Bogotá, D.C.", "Lima"]
