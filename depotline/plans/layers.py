@@ -28,10 +28,10 @@ from depotline.operators.cleaning import (
 )
 from depotline.plans.oracle_sql import BRONZE_CTE
 from depotline.sources.tables import (
-    files_per_value,
     fresh_work_root,
     read_table,
     shared_root,
+    split_values,
     table_path,
     write_partitioned,
 )
@@ -128,14 +128,14 @@ def clean_lines(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:
     return spark.read.schema(like.schema).parquet(silver_snapshot(spark, source_dir)).select(*like.columns)
 
 
-def day_files(bronze: DataFrame) -> DataFrame:
-    """Files to write per order date, from a count of bronze rows per day.
+def day_files(bronze: DataFrame) -> dict:
+    """Order dates too large for one file, with their file counts, from bronze rows per day.
 
     Reads only the order date text, so it is a narrow scan; silver has at most
     as many rows per day as bronze, so the same plan serves both layers.
     """
     counts = bronze.groupBy("order_date").agg(F.count(F.lit(1)).alias("rows"))
-    return files_per_value(counts, "order_date")
+    return split_values(counts, "order_date")
 
 
 def write_bronze(bronze: DataFrame, path: str) -> int:

@@ -57,33 +57,36 @@ def fresh_work_root(spark: SparkSession, job: str) -> str:
 
 # Rows per output file when a partition value is split over several files.
 ROWS_PER_FILE = 2_000_000
-# One row per partition value; tables of more values than this are not broadcast.
-MAX_KEYS_BROADCAST = 100_000
 
 
-def files_per_value(counts: DataFrame, key: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """From (key, rows) counts, the number of files each key value should be written as."""
-    return counts.select(key, F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(rows_per_file)))
-                         .cast("int").alias("_files"))
+def split_values(counts: DataFrame, key: str, rows_per_file: int = ROWS_PER_FILE) -> dict:
+    """Partition values with more than ``rows_per_file`` rows, mapped to their file count.
+
+    ``counts`` holds (key, rows). Only values too large for one file are
+    returned, at most total rows / ``rows_per_file`` of them, so the map is
+    small however many values the table has.
+    """
+    big = counts.where(F.col("rows") > rows_per_file).select(
+        key, F.ceil(F.col("rows") / F.lit(rows_per_file)).cast("int").alias("files"))
+    return {r[key]: r["files"] for r in big.collect()}
 
 
-def _spread(df: DataFrame, key: str, files_per_key: int | DataFrame, partitions: int | None) -> DataFrame:
+def _spread(df: DataFrame, key: str, files_per_key: int | dict, partitions: int | None) -> DataFrame:
     """Hash-partition rows by ``key``, salting values that should span several files."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    if isinstance(files_per_key, DataFrame):
-        plan = files_per_key
-        if plan.limit(MAX_KEYS_BROADCAST + 1).count() <= MAX_KEYS_BROADCAST:
-            plan = F.broadcast(plan)
-        salted = df.join(plan, df[key].eqNullSafe(plan[key]), "left").drop(plan[key])
-        salt = F.pmod(row_hash, F.coalesce(F.col("_files"), F.lit(1)))
-        return salted.repartition(n, F.col(key), salt).drop("_files")
+    if isinstance(files_per_key, dict):
+        if not files_per_key:
+            return df.repartition(n, key)
+        pairs = [x for k, v in files_per_key.items() if k is not None for x in (F.lit(k), F.lit(v))]
+        spread = F.coalesce(F.element_at(F.create_map(*pairs), F.col(key)), F.lit(1))
+        return df.repartition(n, F.col(key), F.pmod(row_hash, spread))
     if files_per_key <= 1:
         return df.repartition(n, key)
     return df.repartition(n, F.col(key), F.pmod(row_hash, F.lit(files_per_key)))
 
 
-def write_partitioned(df: DataFrame, path: str, key: str = "order_date", files_per_key: int | DataFrame = 1,
+def write_partitioned(df: DataFrame, path: str, key: str = "order_date", files_per_key: int | dict = 1,
                       partitions: int | None = None) -> None:
     """Replace the whole table at ``path``, one folder per value of ``key``.
 
@@ -92,9 +95,9 @@ def write_partitioned(df: DataFrame, path: str, key: str = "order_date", files_p
     (default: the session's shuffle partition count), so every task writes one
     file for each of its values and the values spread over all tasks. A value
     too large for one file is split: ``files_per_key`` is either one count for
-    every value or a (key, _files) table from ``files_per_value``, and rows of
-    a split value are salted by a hash of their content. So a day holding a
-    third of all rows is written by many tasks, not one.
+    every value or a map from ``split_values`` naming the large values, and
+    rows of a split value are salted by a hash of their content. So a day
+    holding a third of all rows is written by many tasks, not one.
     """
     (
         _spread(df, key, files_per_key, partitions)
@@ -105,7 +108,7 @@ def write_partitioned(df: DataFrame, path: str, key: str = "order_date", files_p
     )
 
 
-def replace_partitions(df: DataFrame, path: str, key: str = "order_date", files_per_key: int | DataFrame = 1,
+def replace_partitions(df: DataFrame, path: str, key: str = "order_date", files_per_key: int | dict = 1,
                        partitions: int | None = None) -> None:
     """Replace only the ``key`` partitions present in ``df``; others stay untouched."""
     (
