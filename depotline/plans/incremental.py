@@ -110,7 +110,7 @@ def merge_landed_files(spark: SparkSession, raw: DataFrame, silver_path: str, lo
 
 
 def silver_incremental(spark: SparkSession, source_dir: str, work_root: str | None = None,
-                       runs: int = 3, run_ts=None) -> DataFrame:
+                       runs: int = 2, run_ts=None) -> DataFrame:
     """Build silver from the landed lines in several incremental runs, then rerun once with nothing new.
 
     Run cut-offs split the landing period into ``runs`` parts; each run merges
@@ -125,6 +125,7 @@ def silver_incremental(spark: SparkSession, source_dir: str, work_root: str | No
         for i in range(1, runs):
             merge_landed_files(spark, raw, silver_path, log_path, lo + (hi - lo) * i / runs, run_ts)
         merge_landed_files(spark, raw, silver_path, log_path, None, run_ts)
+        # A rerun with nothing new lands no files and writes nothing.
         merge_landed_files(spark, raw, silver_path, log_path, None, run_ts)
     like = silver_lines(bronze_lines(raw, run_ts), run_ts)
     stored = _try_read(spark, silver_path, like.schema)
