@@ -203,3 +203,44 @@ def test_heavy_hitters_against_exact_counts(spark):
     exact = {r.product_name: r["count"] for r in named.groupBy("product_name").count().collect()}
     assert {p for p, c in exact.items() if c > 0.01 * n} <= set(got)
     assert all(exact[p] >= 0.009 * n and abs(got[p] - exact[p]) <= 0.001 * n for p in got)
+
+
+def test_dashboard_headline_numbers_match_the_reports(spark, work_root):
+    from depotline.plans import reports
+    src = data_dir("sf0.01")
+    head = reports.dashboard_refresh(spark, src, work_root).first()
+    kpis = reports.overview_kpis(spark, src).first()
+    best = reports.best_shipping_mode(spark, src).first()
+    assert (head.total_orders, head.total_late, head.overall_late_rate, head.best_mode) == (
+        kpis.total_orders, kpis.total_late, kpis.overall_late_rate, best.best_mode)
+    for name in ["delivery_report", "supplier_report", "shipping_report", "delivery_summary", "top_categories",
+                 "shipping_mode_summary"]:
+        assert spark.read.parquet(os.path.join(work_root, "reports", name)).count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_customer_estimates_within_bounds(spark, folder):
+    lines = layers.compute_clean_lines(spark, data_dir(folder))
+    est = approx.approx_customers_per_market_of(lines)
+    exact = lines.groupBy("market", F.trunc("order_date", "month").alias("month")).agg(
+        F.count_distinct("customer_id").alias("n"))
+    rows = est.join(exact, est["market"].eqNullSafe(exact["market"]) & (est["month"] == exact["month"]),
+                    "full_outer").collect()
+    assert rows and all(r.n is not None and r.customers_estimate is not None for r in rows)
+    for r in rows:
+        assert r.customers_estimate == r.n if r.n <= 100 else abs(r.customers_estimate - r.n) <= 0.05 * r.n
+
+
+def test_day_quantiles_fall_within_the_rank_tolerance(spark):
+    lines = layers.compute_clean_lines(spark, data_dir("sf0.01"))
+    got = {(r.shipping_mode, r.market): r for r in approx.approx_shipping_day_quantiles_of(lines).collect()}
+    groups = lines.where(F.col("days_shipping_real").isNotNull()).groupBy("shipping_mode", "market").agg(
+        F.sort_array(F.collect_list("days_shipping_real")).alias("v")).collect()
+    assert len(groups) == len(got)
+    for g in groups:
+        values, r = np.array(g.v), got[(g.shipping_mode, g.market)]
+        n, tol = len(values), max(1, int(0.01 * len(values)))
+        assert r.lines == n
+        for target, q in ((0.5, r.p50_days), (0.9, r.p90_days)):
+            lo, hi = np.searchsorted(values, q, "left"), np.searchsorted(values, q, "right")
+            assert lo - tol <= target * n <= hi + tol
