@@ -9,6 +9,7 @@ order line (the latest landed).
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 import uuid
 
@@ -37,6 +38,9 @@ from depotline.sources.tables import (
 )
 
 
+log = logging.getLogger("depotline.layers")
+
+
 def raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landed order lines of a source folder."""
     return read_table(spark, source_dir, schema.ORDER_LINES)
@@ -156,7 +160,8 @@ def bronze_ingest(spark: SparkSession, source_dir: str, work_root: str | None =
     root = work_root or fresh_work_root(spark, "bronze_ingest")
     bronze = bronze_lines(raw_lines(spark, source_dir), run_ts)
     path = os.path.join(root, "bronze")
-    write_bronze(bronze, path)
+    rows = write_bronze(bronze, path)
+    log.info("bronze: %d rows written to %s", rows, path)
     return read_layer(spark, path, bronze)
 
 
@@ -211,7 +216,8 @@ def silver_transform(spark: SparkSession, source_dir: str, work_root: str | None
     root = work_root or fresh_work_root(spark, "silver_transform")
     bronze = bronze_lines(raw_lines(spark, source_dir), run_ts)
     path = os.path.join(root, "silver")
-    write_silver(bronze, path, run_ts)
+    report = write_silver(bronze, path, run_ts)
+    log.info("silver: %(rows_before)d rows before checks, %(rows_after)d after, %(rows_dropped)d dropped", report)
     return read_layer(spark, path, silver_lines(bronze, run_ts))
 
 
