@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 
 from depotline.plans.layers import raw_lines
-from depotline.streaming.landed_lines import merge_market_batch, read_market_counts
+from depotline.streaming.landed_lines import (
+    STREAMING_MARKET_LATE_COUNTS_SQL,
+    merge_market_batch,
+    read_market_counts,
+)
 from tests.conftest import data_dir, duck, rows_of
-from depotline.streaming.landed_lines import STREAMING_MARKET_LATE_COUNTS_SQL
 
 
 def test_batches_and_a_replay_end_with_the_batch_counts(spark, work_root):
