@@ -510,6 +510,7 @@ def customer_rfm_scores_of(lines: DataFrame, work_root: str | None = None) -> Da
         F.max("order_date").alias("_last"), F.count_distinct("order_id").alias("frequency"),
         F.coalesce(F.sum(exact("sales")), F.lit(0).cast("decimal(38,10)")).alias("_money"))
     as_of = lines.agg(F.max("order_date").alias("_as_of"), F.count_distinct("customer_id").alias("_n"))
+    # as_of is a one-row aggregate.
     base = per_customer.withColumn("_one", F.lit(1)).join(F.broadcast(as_of.withColumn("_one", F.lit(1))), "_one")
     base = base.withColumn("recency_days", F.datediff("_as_of", "_last").cast("int")).select(
         "customer_id", "recency_days", "frequency", "_money", "_n")

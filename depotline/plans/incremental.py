@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from depotline import schema
 from depotline.functions.dates import parse_local_date
 from depotline.operators.cleaning import latest_first
+from depotline.operators.joins import broadcast_if_small
 from depotline.plans.audits import compact_status_feed
 from depotline.plans.layers import bronze_lines, raw_lines, silver_lines, write_silver
 from depotline.sources.tables import (
@@ -89,7 +90,7 @@ def merge_landed_files(spark: SparkSession, raw: DataFrame, silver_path: str, lo
     batch_files = new_files.collect()
     if not batch_files:
         return 0
-    new_raw = raw.join(F.broadcast(new_files), "landing_file", "left_semi").select(*raw.columns)
+    new_raw = raw.join(broadcast_if_small(new_files), "landing_file", "left_semi").select(*raw.columns)
     new = silver_lines(bronze_lines(new_raw, run_ts), run_ts)
     stored = _try_read(spark, silver_path, new.schema)
     if stored is None:

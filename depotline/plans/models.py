@@ -108,6 +108,7 @@ def weekly_category_units(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum("order_item_quantity"), F.lit(0)).cast("long").alias("units"))
     last = lines.agg(week_start(F.max("order_date")).alias("last_week"))
     spans = weekly.groupBy("category_name").agg(F.min("week_start").alias("first_week"))
+    # last is a one-row aggregate.
     spans = spans.withColumn("_one", F.lit(1)).join(F.broadcast(last.withColumn("_one", F.lit(1))), "_one")
     calendar = spans.select("category_name", F.explode(
         F.sequence("first_week", "last_week", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
@@ -160,6 +161,7 @@ def rfm_features(lines: DataFrame) -> DataFrame:
         F.max("order_date").alias("_last"), F.count_distinct("order_id").alias("frequency"),
         F.coalesce(F.sum(exact("sales")), F.lit(0).cast("decimal(38,10)")).cast("double").alias("monetary"))
     as_of = lines.agg(F.max("order_date").alias("_as_of"))
+    # as_of is a one-row aggregate.
     j = per_customer.withColumn("_one", F.lit(1)).join(F.broadcast(as_of.withColumn("_one", F.lit(1))), "_one")
     return j.select("customer_id", F.datediff("_as_of", "_last").cast("int").alias("recency_days"),
                     "frequency", F.round("monetary", 2).alias("monetary"))
