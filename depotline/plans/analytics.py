@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from depotline import schema
 from depotline.functions.dates import month_start, utc_date, week_start
 from depotline.functions.numeric import exact, mean, pct, rounded
+from depotline.operators.joins import broadcast_if_small
 from depotline.operators.measures import line_sum, orders_flagged, orders_total, per_order
 from depotline.operators.ranking import equal_groups, top_k, top_k_per_group, with_global_index
 from depotline.plans.layers import clean_lines
@@ -249,19 +250,35 @@ def customer_cohort_retention_of(lines: DataFrame) -> DataFrame:
                     pct("active_customers", "cohort_size").alias("retention_pct"))
 
 
-def product_pair_baskets_of(lines: DataFrame) -> DataFrame:
+# Orders with more distinct products than this pair their products in several tasks.
+PAIR_SPLIT_ABOVE = 10_000
+# Most tasks one order's pairing is spread over.
+PAIR_MAX_SPREAD = 1024
+
+
+def product_pair_baskets_of(lines: DataFrame, split_above: int = PAIR_SPLIT_ABOVE) -> DataFrame:
     """Orders holding each pair of products bought together, and orders of each product.
 
-    The pair list is the answer itself, so lines are paired within their order;
-    (order, product) is made distinct first so a product repeated in an order
-    pairs once. With adaptive execution an order with very many products is
-    split across tasks by the skew-join handling of the self-join.
+    The pair list is the answer itself, so products are paired within their
+    order; (order, product) is made distinct first so a product repeated in an
+    order pairs once. An order with more than ``split_above`` products is
+    salted: its first-side products are spread over ``s`` salt values and its
+    second-side products are copied to every salt, so its pairs are produced by
+    ``s`` tasks, each pair exactly once.
     """
     basket = lines.where(F.col("product_card_id").isNotNull() & F.col("order_id").isNotNull()).select(
         "order_id", "product_card_id").distinct()
-    a = basket.select("order_id", F.col("product_card_id").alias("product_a"))
-    b = basket.select("order_id", F.col("product_card_id").alias("product_b"))
-    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+    sizes = basket.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    # At most (distinct order lines) / split_above orders qualify.
+    big = sizes.where(F.col("n") > split_above).select(
+        "order_id", F.least(F.ceil(F.col("n") / split_above), F.lit(PAIR_MAX_SPREAD)).cast("int").alias("s"))
+    spread = basket.join(broadcast_if_small(big), "order_id", "left").withColumn(
+        "s", F.coalesce("s", F.lit(1)))
+    a = spread.select("order_id", F.col("product_card_id").alias("product_a"),
+                      F.pmod(F.xxhash64("product_card_id"), F.col("s")).cast("int").alias("salt"))
+    b = spread.select("order_id", F.col("product_card_id").alias("product_b"),
+                      F.explode(F.sequence(F.lit(0), F.col("s") - 1)).alias("salt"))
+    pairs = a.join(b, ["order_id", "salt"]).where(F.col("product_a") < F.col("product_b"))
     counts = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
     per_product = basket.groupBy("product_card_id").agg(F.count(F.lit(1)).alias("n"))
     pa = per_product.select(F.col("product_card_id").alias("product_a"), F.col("n").alias("orders_a"))
@@ -270,8 +287,6 @@ def product_pair_baskets_of(lines: DataFrame) -> DataFrame:
         "product_a", "product_b", "orders", "orders_a", "orders_b")
 
 
-
-
 def monthly_delivery_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly_delivery_trend_of(clean_lines(spark, source_dir))
 

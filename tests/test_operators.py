@@ -71,3 +71,23 @@ def test_sessions_span_midnight_and_split_on_gaps(spark):
     got = {(r.visitor_ip, r.session_start, r.session_end, r.requests)
            for r in visitor_sessions_of(df).collect()}
     assert got == _sessions_brute(rows, 30 * 60)
+
+
+def test_pairs_of_a_giant_order_are_split_and_exact(spark):
+    from itertools import combinations
+
+    from depotline.plans.analytics import product_pair_baskets_of
+    # Made-up lines: one order with 40 products (split with a low threshold), small orders, a repeat.
+    rows = [(1, p) for p in range(40)] + [(2, 3), (2, 5), (2, 5), (3, 7), (4, 1), (4, 39)]
+    lines = spark.createDataFrame(rows, "order_id long, product_card_id long")
+    got = {tuple(r) for r in product_pair_baskets_of(lines, split_above=4).collect()}
+    baskets = {}
+    for o, p in set(rows):
+        baskets.setdefault(o, set()).add(p)
+    counts, per = {}, {}
+    for ps in baskets.values():
+        for p in ps:
+            per[p] = per.get(p, 0) + 1
+        for a, b in combinations(sorted(ps), 2):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+    assert got == {(a, b, n, per[a], per[b]) for (a, b), n in counts.items()}
