@@ -13,7 +13,9 @@ up to one.
 Everything else stays spread over the cluster. Text goes as blocks of word hashes
 to the shard of the predicted word. A shard holds the trie of its words: sorted
 words, monotone pointers to the contexts of each, and the contexts, all in
-Elias-Fano form, with smoothed probabilities in 16 bits. It answers for all
+Elias-Fano form, with smoothed probabilities in 16 bits. The few words that fill
+much of the text are dealt by word and context instead, and every shard knows
+their counts, so none gets all of a common word. A shard answers for all
 documents at once, and only sums per document come back. No model is ever put
 together in one place, so it may grow with the corpus.
 """
@@ -30,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.llm.elias_fano import SortedIntegers
-from depotline.llm.words import SpanHasher, lower_ascii, text_blocks, word_spans
+from depotline.llm.words import SpanHasher, lower_ascii, mix, text_blocks, word_spans
 from depotline.sources.tables import read_table
 
 CONTEXTS = 1 << 18
@@ -40,6 +42,8 @@ BASE_PRIOR = 0.1
 STEPS = 4096
 _TEXT_START = CONTEXTS
 _TEXT_END = np.uint64(0x5EED)
+#: A word with more than this share of what a shard gets on average is spread over all shards.
+_COMMON = 0.25
 
 
 def held_out(doc_id: int | None) -> bool:
@@ -66,9 +70,12 @@ def block_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 class Trie:
     """Words of one shard, the contexts that each followed, and their smoothed probabilities."""
 
-    def __init__(self, tokens: np.ndarray, contexts: np.ndarray, context_totals: np.ndarray, n: int, once: int):
-        words, which, self.counts = np.unique(tokens, return_inverse=True, return_counts=True)
-        pairs, seen = np.unique(which.astype(np.uint64) * np.uint64(CONTEXTS + 1) + contexts.astype(np.uint64), return_counts=True)
+    def __init__(self, tokens: np.ndarray, contexts: np.ndarray, context_totals: np.ndarray, n: int, once: int, common: dict[int, int]):
+        """``common``: counts of the words that are spread over all shards."""
+        spread = np.array(sorted(common), np.uint64)
+        words, which, self.counts = np.unique(np.concatenate([tokens, spread]), return_inverse=True, return_counts=True)
+        self.counts[np.searchsorted(words, spread)] = [common[int(w)] for w in spread]
+        pairs, seen = np.unique(which[: len(tokens)].astype(np.uint64) * np.uint64(CONTEXTS + 1) + contexts.astype(np.uint64), return_counts=True)
         owner, context = np.divmod(pairs, np.uint64(CONTEXTS + 1))
         self.words, self.pairs = SortedIntegers(words), SortedIntegers(pairs)
         self.pointers = SortedIntegers(np.searchsorted(owner, np.arange(len(words) + 1)).astype(np.uint64))
@@ -103,15 +110,22 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def context_table(counts: DataFrame) -> tuple[np.ndarray, int, int, int]:
-    """Uses of each context class, all training tokens, different ones, and those seen once. The table has a fixed size."""
+def context_table(counts: DataFrame, shards: int) -> tuple[np.ndarray, int, int, int, dict[int, int]]:
+    """Uses of each context class, number of training tokens, of different ones, of those seen once, and common words.
+
+    The table has a fixed size. Common words are looked for among the most frequent of each class.
+    """
     bits = F.col("word").bitwiseAND(F.lit(CONTEXTS - 1))
     is_end = F.col("word") == int(_TEXT_END)
     rows = counts.groupBy(F.when(is_end, F.lit(_TEXT_START)).otherwise(bits).alias("context")).agg(
-        F.sum("n").alias("uses"), F.count(F.lit(1)).alias("words"), F.count_if(F.col("n") == 1).alias("once")).toPandas()
+        F.sum("n").alias("uses"), F.count(F.lit(1)).alias("words"), F.count_if(F.col("n") == 1).alias("once"),
+        F.max("n").alias("most"), F.max_by("word", "n").alias("word")).toPandas()
     totals = np.zeros(CONTEXTS + 1, np.int64)
     totals[rows["context"].to_numpy(np.int64)] = rows["uses"].to_numpy(np.int64)
-    return totals, int(totals.sum()), int(rows["words"].sum()), int(rows["once"].sum())
+    n = int(totals.sum())
+    top = rows[rows["most"] > _COMMON * n / shards]
+    common = dict(zip(top["word"].to_numpy(np.int64).view(np.uint64).tolist(), top["most"].tolist()))
+    return totals, n, int(rows["words"].sum()), int(rows["once"].sum()), common
 
 
 def score_documents(docs: DataFrame, shards: int | None = None) -> DataFrame:
@@ -122,7 +136,8 @@ def score_documents(docs: DataFrame, shards: int | None = None) -> DataFrame:
     token alone. Repeated rows count and are scored as often as they come.
     """
     shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    totals, n, words, once = context_table(word_counts(docs))
+    totals, n, words, once, common = context_table(word_counts(docs), shards)
+    spread = np.array(sorted(common), np.uint64)
     once = max(once, 1)
     unknown = np.log10(once / (n + once))
     base_all = np.log10(n + BASE_PRIOR * (words + 1))
@@ -135,7 +150,9 @@ def score_documents(docs: DataFrame, shards: int | None = None) -> DataFrame:
             for first, last, data, offsets in text_blocks(batch.column(1), 4 << 20):
                 tokens, contexts, rows = block_tokens(data, offsets)
                 training = np.packbits([not held_out(i) for i in ids[first:last]]).tobytes()
-                order = np.lexsort((tokens, shard := (tokens >> np.uint64(20)) % np.uint64(shards)))
+                dealt = np.where(np.isin(tokens, spread), mix(tokens + contexts.astype(np.uint64)), tokens)
+                shard = (dealt >> np.uint64(20)) % np.uint64(shards)
+                order = np.lexsort((tokens, shard))
                 tokens, contexts, rows, cuts = tokens[order], contexts[order], rows[order], np.searchsorted(shard[order], np.arange(shards + 1))
                 sent = []
                 for s, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -159,7 +176,7 @@ def score_documents(docs: DataFrame, shards: int | None = None) -> DataFrame:
             tokens = np.repeat(np.frombuffer(m["words"], np.uint64), np.frombuffer(m["uses"], np.uint32))
             blocks.append((tokens, np.frombuffer(m["contexts"], np.uint32).astype(np.int64), np.frombuffer(m["rows"], np.uint32)))
         learn = [np.unpackbits(np.frombuffer(t, np.uint8))[rows].astype(bool) for t, (_, _, rows) in zip(table["training"].to_pylist(), blocks)]
-        trie = Trie(np.concatenate([b[0][k] for b, k in zip(blocks, learn)]), np.concatenate([b[1][k] for b, k in zip(blocks, learn)]), totals, n, once)
+        trie = Trie(np.concatenate([b[0][k] for b, k in zip(blocks, learn)]), np.concatenate([b[1][k] for b, k in zip(blocks, learn)]), totals, n, once, common)
         sums = []
         for tokens, contexts, rows in blocks:
             counts, alone, after = trie.look_up(tokens, contexts)
