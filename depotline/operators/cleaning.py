@@ -91,12 +91,13 @@ def require_not_null(df: DataFrame, columns: list[str] | None = None) -> DataFra
 def latest_first(df: DataFrame, recency: str = "landed_at", key: list[str] | None = None) -> list[Column]:
     """Total order that puts a key's latest row first.
 
-    Latest ``recency`` first; rows tied there are ordered by every other column,
+    Latest ``recency`` first, where the table has it; rows tied there are ordered by every other column,
     descending with nulls last, so the survivor does not depend on partitioning.
     """
     key = key or LINE_KEY
     rest = [c for c in df.columns if c not in set(key) | {recency}]
-    return [F.col(recency).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in rest]
+    first = [F.col(recency).desc_nulls_last()] if recency in df.columns else []
+    return first + [F.col(c).desc_nulls_last() for c in rest]
 
 
 def keep_latest_per_key(df: DataFrame, key: list[str] | None = None, recency: str = "landed_at") -> DataFrame:

@@ -11,6 +11,7 @@ numbers rows of a distributed sort instead.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,12 +43,12 @@ def with_global_index(spark: SparkSession, df: DataFrame, order: list[Column], i
     partition) are summed into starting offsets and broadcast back.
     """
     root = work_root or fresh_work_root(spark, "global_index")
-    path = os.path.join(root, "sorted")
+    path = os.path.join(root, f"sorted-{uuid.uuid4().hex[:12]}")
     (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
-        .write.mode("overwrite").parquet(path)
+        .write.parquet(path)
     )
     stored = spark.read.parquet(path)
     sizes = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

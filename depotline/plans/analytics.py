@@ -143,7 +143,7 @@ def discount_rate_profit_of(lines: DataFrame) -> DataFrame:
         F.round(F.sum(exact("order_profit_per_order")), 2).alias("prof"))
     return g.select("discount_rate", "lines", F.col("rev").cast("double").alias("revenue"),
                     F.col("prof").cast("double").alias("profit"),
-                    rounded(F.try_divide(F.col("prof") * 100, F.col("rev")), 2).alias("margin_pct"))
+                    pct("prof", "rev").alias("margin_pct"))
 
 
 def product_daily_sales_of(lines: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def category_revenue_share_of(lines: DataFrame) -> DataFrame:
         "rank_in_department",
         F.row_number().over(dept.orderBy(F.desc_nulls_last("rev"), F.asc_nulls_last("category_name"))))
     return ranked.select("department_name", "category_name", rounded("rev", 2).alias("revenue"),
-                         rounded(F.try_divide(F.col("rev") * 100, F.col("dept_rev")), 2).alias("share_pct"),
+                         pct("rev", "dept_rev").alias("share_pct"),
                          F.col("rank_in_department").cast("int").alias("rank_in_department"))
 
 
@@ -211,8 +211,7 @@ def weekly_late_rate_change_of(lines: DataFrame) -> DataFrame:
     orders = per_order(dated, ["order_region", "week_start"], {"late": _late()})
     g = orders.groupBy("order_region", "week_start").agg(
         orders_total().alias("orders"), orders_flagged("late").alias("late_orders"))
-    rate = F.round(F.try_divide(F.col("late_orders").cast("decimal(20,0)") * 100,
-                                F.col("orders").cast("decimal(20,0)")), 2)
+    rate = pct("late_orders", "orders").cast("decimal(20,2)")
     g = g.withColumn("_rate", rate)
     # One row per region and week: a region's partition holds its weeks only.
     w = Window.partitionBy("order_region").orderBy("week_start")
@@ -232,7 +231,7 @@ def top_customers_by_revenue_of(lines: DataFrame, k: int = 20) -> DataFrame:
     # The total is a single row; join it on a constant key.
     j = top.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
     return j.select(F.col("rank").cast("int").alias("rank"), "customer_id", rounded("rev", 2).alias("revenue"),
-                    "orders", rounded(F.try_divide(F.col("rev") * 100, F.col("total")), 2).alias("share_pct"))
+                    "orders", pct("rev", "total").alias("share_pct"))
 
 
 def customer_cohort_retention_of(lines: DataFrame) -> DataFrame:
@@ -618,7 +617,7 @@ def market_profitability_of(lines: DataFrame) -> DataFrame:
                                   F.round(F.sum("p"), 2).alias("prof"))
     return g.select(*dims, "orders", F.col("rev").cast("double").alias("revenue"),
                     F.col("prof").cast("double").alias("profit"),
-                    rounded(F.try_divide(F.col("prof") * 100, F.col("rev")), 2).alias("margin_pct"))
+                    pct("prof", "rev").alias("margin_pct"))
 
 
 def market_profitability(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.functions.numeric import exact, mean, pct, rounded
+from depotline.functions.numeric import exact, mean, pct
 from depotline.operators.measures import (
     add_up,
     line_exact_sum,
@@ -107,7 +107,7 @@ def supplier_performance_mart(lines: DataFrame) -> DataFrame:
         mean("discount__sum", "discount__n", 4).alias("avg_discount_rate"),
         mean("ratio__sum", "ratio__n", 4).alias("avg_profit_ratio"),
         mean("price__sum", "price__n", 2).alias("avg_product_price"),
-        rounded(F.try_divide(F.col("profit") * 100, F.col("revenue")), 2).alias("profit_margin_pct"),
+        pct("profit", "revenue").alias("profit_margin_pct"),
     ).orderBy(F.asc_nulls_first("department_name"), F.asc_nulls_first("category_name"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from depotline.plans.layers import bronze_lines, raw_lines, silver_snapshot, write_bronze, write_silver
 from depotline.plans.marts import MART_BUILDERS, write_mart
+from depotline.sources.landed_csv import read_export_csv
 from depotline.sources.tables import fresh_work_root
 
 
@@ -52,6 +53,20 @@ def gold_refresh(spark: SparkSession, source_dir: str, work_root: str | None = N
     return _row_counts(spark, marts, "mart")
 
 
+def refresh_from_export(spark: SparkSession, export: str, work_root: str | None = None, run_ts=None,
+                        encoding: str = "UTF-8") -> dict[str, str]:
+    """Bronze, silver and marts from CSV files under the original export's headers; the paths of the marts written.
+
+    ``export`` is a file, a folder or a pattern. The export has no landing time, so of clean rows
+    with one key any one stays. A rerun into the same ``work_root`` replaces all earlier content.
+    """
+    root = work_root or fresh_work_root(spark, "refresh_from_export")
+    bronze_path, silver_path = os.path.join(root, "bronze"), os.path.join(root, "silver")
+    write_bronze(bronze_lines(read_export_csv(spark, export, encoding), run_ts), bronze_path)
+    write_silver(spark.read.parquet(bronze_path), silver_path, run_ts)
+    return refresh_marts(spark, silver_path, os.path.join(root, "gold"))
+
+
 def full_refresh(spark: SparkSession, source_dir: str, work_root: str | None = None, run_ts=None) -> DataFrame:
     """Rebuild bronze, silver and the marts from all landed lines; report rows per table."""
     root = work_root or fresh_work_root(spark, "full_refresh")

@@ -55,69 +55,30 @@ def fresh_work_root(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "depotline", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-# Rows per output file when a partition value is split over several files.
-ROWS_PER_FILE = 2_000_000
+def _write_days(df: DataFrame, path: str, key: str, overwrite: str) -> None:
+    """Write one folder per value of ``key``, rows of a value together in as few files as its size asks for.
 
-
-def split_values(counts: DataFrame, key: str, rows_per_file: int = ROWS_PER_FILE) -> dict:
-    """Partition values with more than ``rows_per_file`` rows, mapped to their file count.
-
-    ``counts`` holds (key, rows). Only values too large for one file are
-    returned, at most total rows / ``rows_per_file`` of them, so the map is
-    small however many values the table has.
-    """
-    big = counts.where(F.col("rows") > rows_per_file).select(
-        key, F.ceil(F.col("rows") / F.lit(rows_per_file)).cast("int").alias("files"))
-    return {r[key]: r["files"] for r in big.collect()}
-
-
-def _spread(df: DataFrame, key: str, files_per_key: int | dict, partitions: int | None) -> DataFrame:
-    """Hash-partition rows by ``key``, salting values that should span several files."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    if isinstance(files_per_key, dict):
-        if not files_per_key:
-            return df.repartition(n, key)
-        pairs = [x for k, v in files_per_key.items() if k is not None for x in (F.lit(k), F.lit(v))]
-        spread = F.coalesce(F.element_at(F.create_map(*pairs), F.col(key)), F.lit(1))
-        return df.repartition(n, F.col(key), F.pmod(row_hash, spread))
-    if files_per_key <= 1:
-        return df.repartition(n, key)
-    return df.repartition(n, F.col(key), F.pmod(row_hash, F.lit(files_per_key)))
-
-
-def write_partitioned(df: DataFrame, path: str, key: str = "order_date", files_per_key: int | dict = 1,
-                      partitions: int | None = None) -> None:
-    """Replace the whole table at ``path``, one folder per value of ``key``.
-
-    Overwrite is static, whatever the session says: values absent from ``df``
-    disappear. Rows are hash-partitioned by ``key`` over ``partitions`` tasks
-    (default: the session's shuffle partition count), so every task writes one
-    file for each of its values and the values spread over all tasks. A value
-    too large for one file is split: ``files_per_key`` is either one count for
-    every value or a map from ``split_values`` naming the large values, and
-    rows of a split value are salted by a hash of their content. So a day
-    holding a third of all rows is written by many tasks, not one.
+    The rebalance hint deals rows by ``key`` and lets adaptive execution split the
+    partitions that turn out large and merge the small ones, by their measured
+    bytes. So a day, or the rows without a date, may hold a third of the table.
     """
     (
-        _spread(df, key, files_per_key, partitions)
+        df.hint("rebalance", key)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", overwrite)
         .partitionBy(key)
         .parquet(path)
     )
 
 
-def replace_partitions(df: DataFrame, path: str, key: str = "order_date", files_per_key: int | dict = 1,
-                       partitions: int | None = None) -> None:
+def write_partitioned(df: DataFrame, path: str, key: str = "order_date") -> None:
+    """Replace the whole table at ``path``: values of ``key`` absent from ``df`` disappear, whatever the session says."""
+    _write_days(df, path, key, "static")
+
+
+def replace_partitions(df: DataFrame, path: str, key: str = "order_date") -> None:
     """Replace only the ``key`` partitions present in ``df``; others stay untouched."""
-    (
-        _spread(df, key, files_per_key, partitions)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key)
-        .parquet(path)
-    )
+    _write_days(df, path, key, "dynamic")
 
 
 def write_table(df: DataFrame, path: str) -> None:
