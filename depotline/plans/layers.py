@@ -58,17 +58,19 @@ def bronze_lines(raw: DataFrame, run_ts=None, file_name: str | None = None) -> D
             .transform(parse_order_date, f"`{source}`"))
 
 
-def silver_lines(bronze: DataFrame, run_ts=None) -> DataFrame:
-    """Clean bronze rows into one row per order line."""
-    out = (
+def checked_lines(bronze: DataFrame) -> DataFrame:
+    """Bronze rows without personal columns that have every required value; lines may still repeat."""
+    return (
         bronze.transform(drop_sensitive)
         .transform(standardize_names)
         .transform(parse_shipping_date)
         .transform(require_not_null)
-        .transform(keep_latest_per_key)
-        .transform(stamp_clean, run_ts)
     )
-    return out
+
+
+def silver_lines(bronze: DataFrame, run_ts=None) -> DataFrame:
+    """Clean bronze rows into one row per order line."""
+    return checked_lines(bronze).transform(keep_latest_per_key).transform(stamp_clean, run_ts)
 
 
 def compute_clean_lines(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:

@@ -40,14 +40,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Shared folder for tables a job writes when its caller names none.
+    """Shared folder for tables a job writes when its caller names none: the session's ``spark.checkpoint.dir``.
 
-    The session's ``spark.checkpoint.dir`` if set, else its warehouse folder.
+    A session on one machine may leave it unset and gets its warehouse folder. On a cluster that folder can be
+    a local path, different on each executor, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share, or name a work_root")
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def fresh_work_root(spark: SparkSession, job: str) -> str:
@@ -55,30 +58,30 @@ def fresh_work_root(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "depotline", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def _write_days(df: DataFrame, path: str, key: str, overwrite: str) -> None:
-    """Write one folder per value of ``key``, rows of a value together in as few files as its size asks for.
+def _write_days(df: DataFrame, path: str, keys: tuple[str, ...], overwrite: str) -> None:
+    """Write one folder per value of ``keys``, rows of a value together in as few files as its size asks for.
 
-    The rebalance hint deals rows by ``key`` and lets adaptive execution split the
+    The rebalance hint deals rows by key and lets adaptive execution split the
     partitions that turn out large and merge the small ones, by their measured
     bytes. So a day, or the rows without a date, may hold a third of the table.
     """
     (
-        df.hint("rebalance", key)
+        df.hint("rebalance", *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", overwrite)
-        .partitionBy(key)
+        .partitionBy(*keys)
         .parquet(path)
     )
 
 
-def write_partitioned(df: DataFrame, path: str, key: str = "order_date") -> None:
-    """Replace the whole table at ``path``: values of ``key`` absent from ``df`` disappear, whatever the session says."""
-    _write_days(df, path, key, "static")
+def write_partitioned(df: DataFrame, path: str, *keys: str) -> None:
+    """Replace the whole table at ``path``: values of ``keys`` absent from ``df`` disappear, whatever the session says."""
+    _write_days(df, path, keys or ("order_date",), "static")
 
 
-def replace_partitions(df: DataFrame, path: str, key: str = "order_date") -> None:
-    """Replace only the ``key`` partitions present in ``df``; others stay untouched."""
-    _write_days(df, path, key, "dynamic")
+def replace_partitions(df: DataFrame, path: str, *keys: str) -> None:
+    """Replace only the partitions by ``keys`` present in ``df``; others stay untouched."""
+    _write_days(df, path, keys or ("order_date",), "dynamic")
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -1,27 +1,67 @@
-"""The market-count state folded batch by batch, including a replayed batch."""
+"""Streams give the answer of one pass over all rows, however files are grouped into batches."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
+from depotline.functions.dates import parse_local_date, utc_date
 from depotline.plans.layers import raw_lines
-from depotline.streaming.landed_lines import (
-    STREAMING_MARKET_LATE_COUNTS_SQL,
-    merge_market_batch,
-    read_market_counts,
-)
-from tests.conftest import data_dir, duck, rows_of
+from depotline.sources.landed_csv import write_landed_csv
+from depotline.streaming import access_log, landed_lines
+from tests.conftest import assert_same_rows, data_dir, duck, rows_of
+
+FILES = 6
 
 
-def test_batches_and_a_replay_end_with_the_batch_counts(spark, work_root):
+@pytest.fixture(scope="module")
+def landing(spark, tmp_path_factory):
+    """Order lines as a few CSV files, oldest landing first."""
+    folder = str(tmp_path_factory.mktemp("landing") / "lines")
     raw = raw_lines(spark, data_dir("odd"))
-    files = sorted(r[0] for r in raw.select("landing_file").distinct().collect())
-    thirds = [files[: len(files) // 3], files[len(files) // 3: 2 * len(files) // 3], files[2 * len(files) // 3:]]
-    for batch_id, part in enumerate(thirds):
-        merge_market_batch(spark, raw.where(raw.landing_file.isin(part)), work_root, batch_id)
-    # Replaying the last batch rebuilds it from the version before and changes nothing.
-    merge_market_batch(spark, raw.where(raw.landing_file.isin(thirds[2])), work_root, 2)
-    got = sorted(map(repr, rows_of(read_market_counts(spark, work_root).collect())))
-    want = sorted(map(repr, rows_of(duck("odd").sql(STREAMING_MARKET_LATE_COUNTS_SQL).fetchall())))
-    assert got == want
-    assert os.path.exists(os.path.join(work_root, "versions", "2", "manifest.json"))
+    write_landed_csv(raw.drop("landing_file").repartitionByRange(FILES, "landed_at"), folder)
+    for k, name in enumerate(sorted(n for n in os.listdir(folder) if n.startswith("part-"))):
+        os.utime(os.path.join(folder, name), (1_600_000_000 + k, 1_600_000_000 + k))
+    return folder
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 20])
+def test_market_counts_match_one_pass_and_survive_a_restart(spark, landing, work_root, files_per_batch):
+    for _ in range(2):
+        landed_lines.start_market_counts_stream(
+            spark, landing, work_root, os.path.join(work_root, "checkpoint"), files_per_batch).awaitTermination()
+    got = landed_lines.read_market_counts(spark, work_root)
+    want = duck("odd").sql(landed_lines.STREAMING_MARKET_LATE_COUNTS_SQL).fetchall()
+    assert_same_rows(rows_of(got.collect()), rows_of(want))
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 20])
+def test_closed_days_count_every_line_that_landed_in_time(spark, landing, work_root, files_per_batch):
+    out = os.path.join(work_root, "days")
+    landed_lines.start_daily_orders_stream(
+        spark, landing, out, os.path.join(work_root, "checkpoint"), 3, files_per_batch).awaitTermination()
+    got = rows_of(spark.read.parquet(out).collect())
+    timely = raw_lines(spark, data_dir("odd")).withColumns(
+        {"day": parse_local_date("order_date_raw"), "landed": utc_date("landed_at")}).where(
+        "order_id is not null and datediff(landed, day) between 0 and 3")
+    days = rows_of(timely.groupBy("day").agg(F.count_distinct("order_id")).collect())
+    newest = max(day for day, _ in days)
+    assert_same_rows(got, [(day, n) for day, n in days if day <= newest - dt.timedelta(days=4)])
+
+
+def test_views_count_however_late_their_file_arrives(spark, work_root):
+    # Made-up log rows: the second file was received a day before the first, and repeats one of its rows.
+    t = dt.datetime(2024, 5, 2, 10, 30)
+    row = (t, t, "10.0.0.1", "/a", "Lamp", "Home", "House", 200)
+    early = (t, t - dt.timedelta(days=1), "10.0.0.2", "/a", "Lamp", "Home", "House", 404)
+    other_day = (t - dt.timedelta(days=1), t, "10.0.0.1", "/a", "Lamp", "Home", "House", 200)
+    for batch_id, rows in enumerate([[row, other_day], [early, row], [early, row]]):
+        batch = spark.createDataFrame(rows, access_log.PRODUCT_VIEW_SCHEMA)
+        # The last batch repeats the one before it, as after a restart.
+        access_log.merge_view_batch(spark, batch, work_root, min(batch_id, 1))
+    got = {(r.hour_start.day, r.views, r.ok_views, r.visitors)
+           for r in access_log.read_hourly_product_views(spark, work_root).collect()}
+    assert got == {(2, 2, 1, 2), (1, 1, 1, 1)}
