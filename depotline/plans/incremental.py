@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from depotline import schema
 from depotline.functions.dates import parse_local_date
 from depotline.operators.cleaning import latest_first
-from depotline.operators.joins import broadcast_if_small
 from depotline.plans.audits import compact_status_feed
 from depotline.plans.layers import bronze_lines, raw_lines, silver_lines, write_silver
 from depotline.sources.tables import (
@@ -52,6 +51,13 @@ def _empty_partitions(spark: SparkSession, path: str, days: list[dt.date], row_s
         empty.write.mode("overwrite").parquet(os.path.join(path, f"{PARTITION}={day.isoformat()}"))
 
 
+def _staged(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """``rows`` written once to a new folder under ``root`` and read back."""
+    path = os.path.join(root, f"staging-{uuid.uuid4().hex[:12]}")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _rewrite_partitions(spark: SparkSession, rows: DataFrame, table_path: str, staging_root: str,
                         touched: DataFrame) -> None:
     """Stage ``rows``, then replace exactly the ``touched`` partitions of the table with them.
@@ -61,9 +67,9 @@ def _rewrite_partitions(spark: SparkSession, rows: DataFrame, table_path: str, s
     taken before the table changes, since ``touched`` may read it.
     """
     touched_days = {r[PARTITION] for r in touched.select(PARTITION).distinct().collect()}
-    staging = os.path.join(staging_root, f"staging-{uuid.uuid4().hex[:12]}")
-    write_partitioned(rows, staging, PARTITION)
-    staged = spark.read.schema(rows.schema).parquet(staging).select(*rows.columns)
+    if not touched_days:
+        return
+    staged = _staged(spark, rows, staging_root)
     staged_days = {r[PARTITION] for r in staged.select(PARTITION).distinct().collect()}
     replace_partitions(staged, table_path, PARTITION)
     gone = sorted(d for d in touched_days - staged_days if d is not None)
@@ -77,21 +83,21 @@ def merge_landed_files(spark: SparkSession, raw: DataFrame, silver_path: str, lo
     """Clean files landed up to ``upto`` and not yet processed, and merge them into silver.
 
     A new row replaces the stored row of its line when its landed_at is later or
-    equal. Returns the number of files processed; with none, nothing is written.
+    equal. Returns the number of files processed; with none, nothing is written
+    to silver or its log.
     """
-    files = raw.select("landing_file", "landed_at").distinct()
-    if upto is not None:
-        files = files.where(F.col("landed_at") <= F.lit(upto))
+    root = os.path.dirname(log_path)
+    files = raw if upto is None else raw.where(F.col("landed_at") <= F.lit(upto))
+    files = files.select("landing_file").distinct()
     done = _try_read(spark, log_path)
     if done is not None:
-        files = files.join(done.select("landing_file"), "landing_file", "left_anti")
-    new_files = files.select("landing_file").distinct()
-    # The file list is one row per landed file.
-    batch_files = new_files.collect()
-    if not batch_files:
+        files = files.join(done, "landing_file", "left_anti")
+    files = _staged(spark, files, root)
+    count = files.count()
+    if not count:
         return 0
-    new_raw = raw.join(broadcast_if_small(new_files), "landing_file", "left_semi").select(*raw.columns)
-    new = silver_lines(bronze_lines(new_raw, run_ts), run_ts)
+    new_raw = raw.join(files, "landing_file", "left_semi").select(*raw.columns)
+    new = _staged(spark, silver_lines(bronze_lines(new_raw, run_ts), run_ts), root)
     stored = _try_read(spark, silver_path, new.schema)
     if stored is None:
         write_partitioned(new, silver_path, PARTITION)
@@ -104,10 +110,9 @@ def merge_landed_files(spark: SparkSession, raw: DataFrame, silver_path: str, lo
         order = [F.col("landed_at").desc_nulls_last(), F.col("_newer").desc()] + latest_first(new)[1:]
         w = Window.partitionBy(*schema.LINE_KEY).orderBy(*order)
         merged = both.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "_newer")
-        _rewrite_partitions(spark, merged, silver_path, os.path.dirname(log_path), touched)
-    log = spark.createDataFrame([(r["landing_file"],) for r in batch_files], "landing_file string")
-    log.withColumn("processed_at", F.current_timestamp()).write.mode("append").parquet(log_path)
-    return len(batch_files)
+        _rewrite_partitions(spark, merged, silver_path, root, touched)
+    files.withColumn("processed_at", F.current_timestamp()).write.mode("append").parquet(log_path)
+    return count
 
 
 def silver_incremental(spark: SparkSession, source_dir: str, work_root: str | None = None,
@@ -136,7 +141,11 @@ def silver_incremental(spark: SparkSession, source_dir: str, work_root: str | No
 # ---------------------------------------------------------------- status upsert
 
 def apply_status_updates(silver: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Silver rows with their latest status change applied, and changes whose line is absent."""
+    """Silver rows with their latest status change applied, and changes whose line is absent.
+
+    Lines without a change keep the ``last_update_id`` they have, if any.
+    """
+    known = F.col("last_update_id") if "last_update_id" in silver.columns else F.lit(None).cast("long")
     latest = compact_status_feed(updates).where(
         F.col("order_id").isNotNull() & F.col("order_item_id").isNotNull())
     u = latest.select(*[F.col(c).alias(f"u_{c}") for c in latest.columns])
@@ -150,7 +159,7 @@ def apply_status_updates(silver: DataFrame, updates: DataFrame) -> tuple[DataFra
         "shipping_date": F.when(hit, parse_local_date(F.col("u_shipping_date_raw"))).otherwise(
             F.col("shipping_date")),
         "days_shipping_real": F.coalesce(F.when(hit, F.col("u_days_shipping_real")), F.col("days_shipping_real")),
-        "last_update_id": F.col("u_update_id"),
+        "last_update_id": F.coalesce(F.col("u_update_id"), known),
     }
     out = j.select(*[replaced.get(c, F.col(c)).alias(c) for c in silver.columns if c != "last_update_id"],
                    replaced["last_update_id"].alias("last_update_id"))
@@ -160,15 +169,27 @@ def apply_status_updates(silver: DataFrame, updates: DataFrame) -> tuple[DataFra
 
 def upsert_status_updates(spark: SparkSession, silver_path: str, updates: DataFrame, root: str,
                           silver_like: DataFrame) -> None:
-    """Merge the change feed into the stored silver table, rewriting only partitions with changed lines."""
+    """Merge the change feed into the stored silver table, rewriting only partitions with changed lines.
+
+    Applied changes are kept in a table of their own. A line takes the latest of
+    those and the feed's, so an older change that comes in a later feed does not
+    undo a newer one, and a feed that is run again changes nothing.
+    """
     schema_with_id = silver_like.withColumn("last_update_id", F.lit(None).cast("long")).schema
     stored = spark.read.schema(schema_with_id).parquet(silver_path).select(*schema_with_id.fieldNames())
-    updated, absent = apply_status_updates(stored, updates)
-    keys = compact_status_feed(updates).select("order_id", "order_item_id")
-    touched = stored.join(keys, ["order_id", "order_item_id"], "left_semi").select(PARTITION).distinct()
+    applied_path = os.path.join(root, "applied_updates")
+    applied = _try_read(spark, applied_path, updates.schema)
+    if applied is not None:
+        updates = updates.unionByName(applied.join(updates.select(*schema.LINE_KEY), schema.LINE_KEY, "left_semi"))
+    latest = _staged(spark, compact_status_feed(updates).select(*updates.columns), root)
+    updated, absent = apply_status_updates(stored, latest)
+    news = stored.select(PARTITION, *schema.LINE_KEY, F.col("last_update_id").alias("_known")).join(
+        latest, schema.LINE_KEY).where(~F.col("update_id").eqNullSafe(F.col("_known")))
+    touched = news.select(PARTITION).distinct()
     rows = updated.join(touched, PARTITION, "left_semi").select(*updated.columns)
-    # Set aside changes to absent lines before the table they are checked against changes.
+    # Both are read off the stored table, so they are written before it changes.
     absent.write.mode("overwrite").parquet(os.path.join(root, "unmatched_updates"))
+    news.select(*updates.columns).write.mode("append").parquet(applied_path)
     _rewrite_partitions(spark, rows, silver_path, root, touched)
 
 
@@ -193,8 +214,16 @@ DEFAULT_BACKFILL = (dt.date(2017, 1, 1), dt.date(2017, 3, 31))
 
 def backfill_silver(spark: SparkSession, raw: DataFrame, silver_path: str, start: dt.date, end: dt.date,
                     staging_root: str, run_ts=None) -> DataFrame:
-    """Replace the silver partitions of days in [start, end] with freshly cleaned rows."""
-    rows = silver_lines(bronze_lines(raw, run_ts), run_ts).where(F.col(PARTITION).between(start, end))
+    """Replace the silver partitions of days in [start, end] with freshly cleaned rows.
+
+    Only lines with some landed version in the range are cleaned again; all their
+    versions are compared, as the latest may name a day outside it.
+    """
+    bronze = bronze_lines(raw, run_ts)
+    in_range = F.col(PARTITION).between(start, end)
+    keys = bronze.where(in_range).select(*[F.col(c).alias(f"_{c}") for c in schema.LINE_KEY]).distinct()
+    same_line = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in schema.LINE_KEY]
+    rows = silver_lines(bronze.join(keys, same_line, "left_semi"), run_ts).where(in_range)
     stored = _try_read(spark, silver_path, rows.schema)
     touched = rows.select(PARTITION).distinct()
     if stored is not None:

@@ -93,57 +93,66 @@ def late_delivery_classifier(spark: SparkSession, source_dir: str, work_root: st
 # ---------------------------------------------------------------- weekly demand forecast
 
 FORECAST_WEEKS = 4
-TREND_WEEKS = 26
+#: Weeks after which a past week counts half as much towards a category's level.
+HALF_LIFE_WEEKS = 26
 
 
 def weekly_category_units(lines: DataFrame) -> DataFrame:
-    """Units sold per category and week, with zero-unit weeks filled in.
+    """Units sold per category and finished week, with zero-unit weeks filled in.
 
-    Each category's calendar runs from its first week to the last week of the
-    data; it is generated per category with ``sequence`` (one row per week), not
-    by pairing every category with every week.
+    Spellings that differ in spaces are one category. A week counts once the
+    data reaches its Sunday. Each category's calendar runs from its first week
+    to the last of the data; it is generated per category with ``sequence`` (one
+    row per week), not by pairing every category with every week.
     """
+    name = F.trim(F.regexp_replace("category_name", r"\s+", " "))
+    # A one-row aggregate.
+    last = lines.agg(F.date_sub(week_start(F.date_add(F.max("order_date"), 1)), 7).alias("last_week"))
     weekly = lines.where(F.col("category_name").isNotNull()).groupBy(
-        "category_name", week_start("order_date").alias("week_start")).agg(
+        name.alias("category_name"), week_start("order_date").alias("week_start")).agg(
         F.coalesce(F.sum("order_item_quantity"), F.lit(0)).cast("long").alias("units"))
-    last = lines.agg(week_start(F.max("order_date")).alias("last_week"))
-    spans = weekly.groupBy("category_name").agg(F.min("week_start").alias("first_week"))
-    # last is a one-row aggregate.
-    spans = spans.withColumn("_one", F.lit(1)).join(F.broadcast(last.withColumn("_one", F.lit(1))), "_one")
+    spans = weekly.groupBy("category_name").agg(F.min("week_start").alias("first_week")).join(
+        F.broadcast(last), F.col("first_week") <= F.col("last_week"))
     calendar = spans.select("category_name", F.explode(
         F.sequence("first_week", "last_week", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
     return calendar.join(weekly, ["category_name", "week_start"], "left").select(
         "category_name", "week_start", F.coalesce("units", F.lit(0)).cast("long").alias("units"))
 
 
+def month_factors(weekly: DataFrame) -> DataFrame:
+    """How far each month's sales lie above or below the straight trend of all sales; twelve rows at most."""
+    totals = weekly.groupBy("week_start").agg(F.sum("units").cast("double").alias("units")).withColumn(
+        "week", F.datediff("week_start", F.lit("1970-01-05").cast("date")) / 7)
+    # A one-row aggregate.
+    line = totals.agg(F.regr_slope("units", "week").alias("slope"), F.regr_intercept("units", "week").alias("base"))
+    expected = F.coalesce(F.col("base") + F.col("slope") * F.col("week"), F.col("units"))
+    factor = F.try_divide(F.sum("units"), F.sum(expected))
+    months = totals.crossJoin(F.broadcast(line)).groupBy(F.month("week_start").alias("month")).agg(
+        factor.alias("factor"))
+    return months.where("factor > 0")
+
+
 def category_demand_forecast_of(lines: DataFrame, horizon: int = FORECAST_WEEKS,
-                                trend_weeks: int = TREND_WEEKS) -> DataFrame:
-    """Weekly units per category for ``horizon`` weeks after the data ends.
+                                half_life: float = HALF_LIFE_WEEKS) -> DataFrame:
+    """Units per category for each of the ``horizon`` weeks after the last finished one.
 
-    A least-squares line through each category's last ``trend_weeks`` weeks,
-    fitted from grouped sums (n, sum x, sum y, sum xy, sum xx) so the fit is
-    one aggregation; forecasts below zero are cut to zero.
+    A category's level is the mean of all its weeks, each freed of its month's
+    factor and weighted by age. The forecast is that level times the factor of
+    the month ahead. A month without sales so far has the factor one.
     """
-    hist = weekly_category_units(lines)
-    w = Window.partitionBy("category_name").orderBy(F.desc("week_start"))
-    # A category's window holds its weeks only (one row per week).
-    recent = hist.withColumn("_age", F.row_number().over(w) - 1).where(F.col("_age") < trend_weeks)
-    x = (-F.col("_age")).cast("double")
-    y = F.col("units").cast("double")
-    fit = recent.groupBy("category_name").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"), F.max("week_start").alias("last_week"))
-    den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(den != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).otherwise(F.lit(0.0))
-    fit = fit.withColumn("slope", slope).withColumn(
-        "intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
-    ahead = fit.select("category_name", "last_week", "slope", "intercept",
-                       F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    forecast = F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * F.col("step"))
-    return ahead.select("category_name", F.date_add("last_week", F.col("step") * 7).alias("week_start"),
-                        F.col("step").cast("int").alias("weeks_ahead"),
-                        F.round(forecast, 2).alias("forecast_units"),
-                        F.round("slope", 4).alias("trend_per_week"))
+    weekly = weekly_category_units(lines)
+    factors = F.broadcast(month_factors(weekly))
+    factor = F.coalesce("factor", F.lit(1.0))
+    ends = F.broadcast(weekly.agg(F.max("week_start").alias("last_week")))
+    aged = weekly.crossJoin(ends).withColumn("month", F.month("week_start")).join(factors, "month", "left")
+    weight = F.pow(F.lit(0.5), F.datediff("last_week", "week_start") / 7 / half_life)
+    level = aged.groupBy("category_name", "last_week").agg(
+        (F.sum(weight * F.col("units") / factor) / F.sum(weight)).alias("level"))
+    ahead = level.withColumn("weeks_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
+        "week_start", F.date_add("last_week", F.col("weeks_ahead") * 7)).withColumn("month", F.month("week_start"))
+    return ahead.join(factors, "month", "left").select(
+        "category_name", "week_start", "weeks_ahead", F.round(F.col("level") * factor, 2).alias("forecast_units"),
+        F.round("level", 4).alias("weekly_level"), F.round(factor, 4).alias("month_factor"))
 
 
 def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -107,6 +107,36 @@ def test_status_upsert_applies_latest_change(spark, work_root, folder):
     assert unmatched.join(merged, ["order_id", "order_item_id"], "left_semi").count() == 0
 
 
+def test_an_older_change_in_a_later_feed_does_not_undo_a_newer_one(spark, work_root):
+    silver_path = os.path.join(work_root, "silver")
+    bronze = layers.bronze_lines(layers.raw_lines(spark, data_dir("sf0.001")), RUN_TS)
+    layers.write_silver(bronze, silver_path, RUN_TS)
+    like = layers.silver_lines(bronze, RUN_TS)
+    first, second = spark.read.parquet(silver_path).where("order_item_id is not null").orderBy(
+        "order_date", "order_id", "order_item_id").limit(2).collect()
+    feed_schema = spark.read.parquet(os.path.join(data_dir("sf0.001"), "order_status_updates.parquet")).schema
+
+    def apply(*changes):
+        # Made-up changes: (line, update id, status); the id is also the day of the change.
+        rows = [{"update_id": n, "order_id": line.order_id, "order_item_id": line.order_item_id,
+                 "order_status": status, "updated_at": dt.datetime(2024, 1, n)} for line, n, status in changes]
+        feed = spark.createDataFrame([tuple(r.get(c) for c in feed_schema.names) for r in rows], feed_schema)
+        incremental.upsert_status_updates(spark, silver_path, feed, work_root, like)
+        stored = spark.read.parquet(silver_path).where("last_update_id is not null").collect()
+        return {(r.order_id, r.order_item_id): (r.last_update_id, r.order_status) for r in stored}
+
+    key, other = [(line.order_id, line.order_item_id) for line in (first, second)]
+    assert apply((first, 20, "SHIPPED")) == {key: (20, "SHIPPED")}
+    files = {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(silver_path) for f in names}
+    both = {key: (20, "SHIPPED"), other: (5, "HELD")}
+    assert apply((first, 10, "PLACED"), (second, 5, "HELD")) == both
+    after = {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(silver_path) for f in names}
+    assert len(set(files) - set(after)) <= 4
+    assert apply((first, 10, "PLACED"), (second, 5, "HELD")) == both
+    again = {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(silver_path) for f in names}
+    assert again == after
+
+
 def test_backfill_replaces_only_the_range(spark, work_root):
     src = data_dir("sf0.01")
     start, end = dt.date(2016, 3, 1), dt.date(2016, 3, 31)
@@ -158,17 +188,33 @@ def test_classifier_beats_required_auc_on_later_orders(spark, work_root):
     assert os.path.isdir(os.path.join(work_root, "late_delivery_model"))
 
 
-def test_forecast_matches_a_least_squares_fit(spark):
-    lines = layers.compute_clean_lines(spark, data_dir("sf0.01"))
-    hist = models.weekly_category_units(lines).toPandas()
-    fc = models.category_demand_forecast_of(lines).toPandas()
-    for name, g in list(hist.groupby("category_name"))[:10]:
-        g = g.sort_values("week_start").tail(models.TREND_WEEKS)
-        x = np.arange(-len(g) + 1, 1, dtype=float)
-        slope, intercept = np.polyfit(x, g["units"].to_numpy(dtype=float), 1) if len(g) > 1 else (0.0, g["units"].iloc[0])
-        mine = fc[fc.category_name == name].sort_values("weeks_ahead")
-        want = np.maximum(0.0, intercept + slope * np.arange(1, models.FORECAST_WEEKS + 1))
-        assert np.allclose(mine["forecast_units"].to_numpy(), np.round(want, 2), atol=0.011)
+def test_forecast_beats_the_mean_of_the_last_four_weeks_on_held_out_weeks(spark):
+    lines = layers.compute_clean_lines(spark, data_dir("sf0.01")).select(
+        "category_name", "order_date", "order_item_quantity").cache()
+    weekly = models.weekly_category_units(lines).toPandas().pivot(
+        index="week_start", columns="category_name", values="units").fillna(0).sort_index()
+    mine, plain = [], []
+    for end in range(len(weekly) - 36, len(weekly) + 1, 4):
+        past, held_out = weekly.iloc[: end - 4], weekly.iloc[end - 4: end]
+        known = lines.where(F.col("order_date") < F.lit(held_out.index[0]))
+        forecast = models.category_demand_forecast_of(known).toPandas().pivot(
+            index="week_start", columns="category_name", values="forecast_units")
+        assert list(forecast.index) == list(held_out.index)
+        mine.append((forecast.reindex(columns=weekly.columns, fill_value=0) - held_out).abs().to_numpy().mean())
+        plain.append((past.tail(4).mean() - held_out).abs().to_numpy().mean())
+    assert np.mean(mine) < np.mean(plain)
+    lines.unpersist()
+
+
+def test_forecast_leaves_out_the_unfinished_week_and_joins_spellings(spark):
+    # Made-up sales of ten units a week, and one unit on the Monday after (2024-03-04).
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=7 * k + 6) for k in range(9)]
+    rows = [("Lamps " if k % 2 else "Lamps", day, 10) for k, day in enumerate(days)]
+    lines = spark.createDataFrame([*rows, ("Lamps", dt.date(2024, 3, 4), 1)],
+                                  "category_name string, order_date date, order_item_quantity int")
+    got = models.category_demand_forecast_of(lines, horizon=2).collect()
+    assert sorted((r.category_name, r.week_start, r.forecast_units) for r in got) == [
+        ("Lamps", dt.date(2024, 3, 4), 10.0), ("Lamps", dt.date(2024, 3, 11), 10.0)]
 
 
 def test_segments_assign_each_customer_to_its_nearest_centre(spark):
