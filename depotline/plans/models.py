@@ -97,17 +97,18 @@ FORECAST_WEEKS = 4
 HALF_LIFE_WEEKS = 26
 
 
-def weekly_category_units(lines: DataFrame) -> DataFrame:
+def weekly_category_units(lines: DataFrame, until: dt.date | None = None) -> DataFrame:
     """Units sold per category and finished week, with zero-unit weeks filled in.
 
     Spellings that differ in spaces are one category. A week counts once the
-    data reaches its Sunday. Each category's calendar runs from its first week
+    data reaches its Sunday; ``until`` is the last day covered, by default that of the last order. Each category's calendar runs from its first week
     to the last of the data; it is generated per category with ``sequence`` (one
     row per week), not by pairing every category with every week.
     """
     name = F.trim(F.regexp_replace("category_name", r"\s+", " "))
     # A one-row aggregate.
-    last = lines.agg(F.date_sub(week_start(F.date_add(F.max("order_date"), 1)), 7).alias("last_week"))
+    covered = F.coalesce(F.lit(until).cast("date"), F.max("order_date"))
+    last = lines.agg(F.date_sub(week_start(F.date_add(covered, 1)), 7).alias("last_week"))
     weekly = lines.where(F.col("category_name").isNotNull()).groupBy(
         name.alias("category_name"), week_start("order_date").alias("week_start")).agg(
         F.coalesce(F.sum("order_item_quantity"), F.lit(0)).cast("long").alias("units"))
@@ -133,14 +134,14 @@ def month_factors(weekly: DataFrame) -> DataFrame:
 
 
 def category_demand_forecast_of(lines: DataFrame, horizon: int = FORECAST_WEEKS,
-                                half_life: float = HALF_LIFE_WEEKS) -> DataFrame:
+                                half_life: float = HALF_LIFE_WEEKS, until: dt.date | None = None) -> DataFrame:
     """Units per category for each of the ``horizon`` weeks after the last finished one.
 
     A category's level is the mean of all its weeks, each freed of its month's
     factor and weighted by age. The forecast is that level times the factor of
     the month ahead. A month without sales so far has the factor one.
     """
-    weekly = weekly_category_units(lines)
+    weekly = weekly_category_units(lines, until)
     factors = F.broadcast(month_factors(weekly))
     factor = F.coalesce("factor", F.lit(1.0))
     ends = F.broadcast(weekly.agg(F.max("week_start").alias("last_week")))

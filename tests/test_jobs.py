@@ -197,7 +197,7 @@ def test_forecast_beats_the_mean_of_the_last_four_weeks_on_held_out_weeks(spark)
     for end in range(len(weekly) - 36, len(weekly) + 1, 4):
         past, held_out = weekly.iloc[: end - 4], weekly.iloc[end - 4: end]
         known = lines.where(F.col("order_date") < F.lit(held_out.index[0]))
-        forecast = models.category_demand_forecast_of(known).toPandas().pivot(
+        forecast = models.category_demand_forecast_of(known, until=held_out.index[0] - dt.timedelta(days=1)).toPandas().pivot(
             index="week_start", columns="category_name", values="forecast_units")
         assert list(forecast.index) == list(held_out.index)
         mine.append((forecast.reindex(columns=weekly.columns, fill_value=0) - held_out).abs().to_numpy().mean())
