@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
+from depotline.llm.components import components
 from depotline.llm.words import BLOCK_BYTES, SpanHasher, shingle_hashes, text_blocks, word_spans
 from depotline.sources.tables import read_table
 
@@ -28,6 +29,8 @@ PLACES = 128
 #: Bands of five places: a pair with similarity 0.8 agrees in at least one of 25 bands with probability 0.9999.
 BAND_PLACES = 5
 SIMILARITY = 0.8
+#: Different leaders that a group of texts sharing all bands is compared with.
+LEADERS = 3
 
 _RANDOM = np.random.default_rng(20_240_601)
 _FACTORS = _RANDOM.integers(0, 1 << 31, PLACES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -159,23 +162,54 @@ def _shingle_set(texts: pa.Array) -> pa.Array:
     return pa.array(rows, pa.list_(pa.int64()))
 
 
-def near_duplicate_pairs(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(a, b, jaccard) for different texts that share at least ``similarity`` of their shingles.
+def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose shingle sets, listed in ``sets`` (node, own), are at least that similar."""
+    sizes = sets.select("node", F.size("own"))
+    near = pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
+    # No pair is more similar than its sizes are, so most sets of the others need not travel.
+    near = near.where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= similarity)
+    both = near.join(sets.toDF("a", "own_a"), "a").join(sets.toDF("b", "own_b"), "b")
+    common = F.size(F.array_intersect("own_a", "own_b"))
+    return both.where(common / (F.col("size_a") + F.col("size_b") - common) >= similarity).select("a", "b")
+
+
+def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """doc_id and class_id of each row; class_id is the smallest doc_id reachable over near-duplicate links.
 
-    a and b are the smallest doc_id of all documents with the respective text, so
-    copies add no pairs. Texts without words and rows without doc_id are left out.
+    Texts that agree in a band are linked if they share at least ``similarity``
+    of their shingles. First each text is compared with one leader of every band,
+    which joins large groups of near copies in a linear number of comparisons.
+    Then texts that still are in different classes but share a band are compared,
+    so no link between classes is missed.
+
+    Equal texts are one class, null counts as empty, and texts without words are
+    near nothing else. A null doc_id never names a class; a class of such rows alone has none.
     """
-    texts = docs.where("doc_id is not null").groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("doc_id").alias("doc_id"))
-    distinct = docs.join(texts.where("digest is not null").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    keys = distinct.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("doc_id", F.explode(_bands("text")).alias("band"))
-    keys = keys.checkpoint()
-    met = keys.toDF("a", "band").join(keys.toDF("b", "band"), "band").where("a < b").select("a", "b").distinct().checkpoint()
-    wanted = met.select(F.col("a").alias("doc_id")).union(met.select("b")).distinct()
-    sets = distinct.join(wanted, "doc_id", "left_semi").select("doc_id", _shingle_set("text").alias("own")).checkpoint()
-    both = met.join(sets.toDF("a", "own_a"), "a").join(sets.toDF("b", "own_b"), "b")
-    common = F.size(F.array_intersect("own_a", "own_b"))
-    jaccard = common / (F.size("own_a") + F.size("own_b") - common)
-    return both.select("a", "b", jaccard.alias("jaccard")).where(F.col("jaccard") >= similarity)
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.sha2("text", 256))
+    bands = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), _bands("text"))
+    marked = docs.select("doc_id", "digest", bands.alias("bands")).checkpoint()
+    texts = marked.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
+    texts = texts.withColumn("node", F.monotonically_increasing_id()).checkpoint()  # stored, so that the numbers stay
+
+    keys = texts.select("node", F.explode("bands").alias("band"))
+    turn = F.xxhash64("node", F.pmod("band", F.lit(LEADERS)))
+    leaders = keys.groupBy("band").agg(F.min_by("node", turn).alias("leader"), F.count(F.lit(1)).alias("texts"))
+    met = keys.join(leaders.where("texts > 1"), "band").select("band", "node", "leader").checkpoint()
+    wanted = texts.join(met.select("node").distinct(), "node").select("node", "first_id", F.col("digest").alias("of"))
+    own = docs.join(wanted, (F.col("digest") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
+    sets = own.select("node", _shingle_set("text").alias("own")).dropDuplicates(["node"]).checkpoint()
+
+    pairs = met.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    links = _similar(pairs, sets, similarity).checkpoint()
+    placed = met.join(components(links), "node", "left").select("band", "node", F.coalesce("component", "node").alias("class"))
+    split = placed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
+    placed = placed.join(split.select("band"), "band", "left_semi").checkpoint()
+    pairs = placed.toDF("band", "a", "class_a").join(placed.toDF("band", "b", "class_b"), "band").where("class_a < class_b")
+    links = links.union(_similar(pairs.select("a", "b").distinct(), sets, similarity))
+
+    classes = texts.join(components(links), "node", "left").select("digest", "first_id", F.coalesce("component", "node").alias("class"))
+    names = classes.groupBy("class").agg(F.min("first_id").alias("class_id"))
+    return marked.join(classes.join(names, "class").select("digest", "class_id"), "digest").select("doc_id", "class_id")
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Fingerprints: neighbours and edits against a plain loop, likeness against true similarity, pairs against all pairs."""
+"""Fingerprints: neighbours and edits against a plain loop, likeness against true similarity, classes against all pairs."""
 
 from __future__ import annotations
 
@@ -60,9 +60,34 @@ def test_likeness_estimates_similarity():
     assert max(errors) < 0.2 and sum(errors) / len(errors) < 0.04
 
 
-def test_pairs_match_all_pairs(spark):
-    texts = made_up_texts()
-    rows = list(enumerate([*texts, texts[0], None, ""])) + [(None, texts[1])]
-    found = {(r["a"], r["b"]): r["jaccard"] for r in minhash.near_duplicate_pairs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    expected = {(a, b): j for a in range(len(texts)) for b in range(a + 1, len(texts)) if texts[a] != texts[b] and (j := jaccard(texts[a], texts[b])) >= 0.8}
-    assert set(found) == set(expected) and all(abs(found[p] - expected[p]) < 1e-9 for p in found)
+def classes_by_all_pairs(texts):
+    """Smallest index reachable from each text over pairs with similarity 0.8 or more."""
+    found = list(range(len(texts)))
+    sets = [shingles(t or "") for t in texts]
+    for b in range(len(texts)):
+        for a in range(b):
+            alike = (texts[a] or "") == (texts[b] or "") or 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b]) > 0
+            if alike and found[a] != found[b]:
+                low, high = sorted((found[a], found[b]))
+                found = [low if c == high else c for c in found]
+    return found
+
+
+def test_classes_match_all_pairs(spark):
+    drifting = [f"d{k}" for k in range(300)]
+    chain = []
+    for k in range(40):  # neighbours are near duplicates, the ends have nothing in common
+        drifting[7 * k : 7 * k + 7] = [f"new{k}-{j}" for j in range(7)]
+        chain.append(" ".join(drifting))
+    texts = [*made_up_texts(), *chain, chain[3], None, "", " ", "one two", "one two"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, node string")
+    found = {r["doc_id"]: r["class_id"] for r in minhash.near_duplicate_classes(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == classes_by_all_pairs(texts)
+
+
+def test_classes_of_odd_rows(spark):
+    text = made_up_texts()[0]
+    rows = [(None, text), (7, text + " end"), (7, text + " end"), (7, "other words"), (None, "no id at all"), (9, None)]
+    found = minhash.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, [(None, 7), (7, 7), (7, 7), (7, 7), (None, None), (9, 9)]))
+    assert minhash.near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
