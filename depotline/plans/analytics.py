@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from depotline import schema
 from depotline.functions.dates import month_start, utc_date, week_start
 from depotline.functions.numeric import exact, mean, pct, rounded
-from depotline.operators.joins import broadcast_if_small
 from depotline.operators.measures import line_sum, orders_flagged, orders_total, per_order
 from depotline.operators.ranking import equal_groups, top_k, top_k_per_group, with_global_index
 from depotline.plans.layers import clean_lines
 from depotline.plans.oracle_sql import CLEAN_LINES_CTE, pct_sql, round_sql
-from depotline.sources.tables import read_table
+from depotline.sources.tables import fresh_work_root, read_table, staged
 from depotline.schema import CANCELED, LATE, ON_TIME, ADVANCE
 
 def _status():
@@ -95,9 +94,11 @@ def segment_market_performance_of(lines: DataFrame) -> DataFrame:
 
 def top_products_per_market_of(lines: DataFrame, k: int = 5) -> DataFrame:
     """The k products with the most revenue in each market."""
-    per_product = lines.where(F.col("product_card_id").isNotNull()).groupBy("market", "product_card_id").agg(
-        F.sum(exact("sales")).alias("revenue"),
-        F.sum("order_item_quantity").cast("long").alias("units"),
+    # Grouped by name first: a minimum over text would have every line sorted.
+    per_name = lines.where(F.col("product_card_id").isNotNull()).groupBy("market", "product_card_id", "product_name").agg(
+        F.sum(exact("sales")).alias("revenue"), F.sum("order_item_quantity").alias("units"))
+    per_product = per_name.groupBy("market", "product_card_id").agg(
+        F.sum("revenue").alias("revenue"), F.sum("units").cast("long").alias("units"),
         F.min("product_name").alias("product_name"))
     top = top_k_per_group(per_product, ["market"],
                           [F.desc_nulls_last("revenue"), F.asc("product_card_id")], k)
@@ -271,7 +272,7 @@ def product_pair_baskets_of(lines: DataFrame, split_above: int = PAIR_SPLIT_ABOV
     # At most (distinct order lines) / split_above orders qualify.
     big = sizes.where(F.col("n") > split_above).select(
         "order_id", F.least(F.ceil(F.col("n") / split_above), F.lit(PAIR_MAX_SPREAD)).cast("int").alias("s"))
-    spread = basket.join(broadcast_if_small(big), "order_id", "left").withColumn(
+    spread = basket.join(big, "order_id", "left").withColumn(
         "s", F.coalesce("s", F.lit(1)))
     a = spread.select("order_id", F.col("product_card_id").alias("product_a"),
                       F.pmod(F.xxhash64("product_card_id"), F.col("s")).cast("int").alias("salt"))
@@ -528,12 +529,12 @@ def customer_rfm_scores_of(lines: DataFrame, work_root: str | None = None) -> Da
     base = per_customer.withColumn("_one", F.lit(1)).join(F.broadcast(as_of.withColumn("_one", F.lit(1))), "_one")
     base = base.withColumn("recency_days", F.datediff("_as_of", "_last").cast("int")).select(
         "customer_id", "recency_days", "frequency", "_money", "_n")
+    # One row per customer, stored once: the three rankings would each aggregate all lines again.
+    root = work_root or fresh_work_root(spark, "customer_rfm_scores")
+    base = staged(spark, base, root)
     scored = base
-    for score, order in (("r_score", [F.asc("recency_days"), F.asc("customer_id")]),
-                         ("f_score", [F.desc("frequency"), F.asc("customer_id")]),
-                         ("m_score", [F.desc("_money"), F.asc("customer_id")])):
-        idx = with_global_index(spark, base.select("customer_id", "recency_days", "frequency", "_money", "_n"),
-                                order, "_i", work_root)
+    for score, by, order in (("r_score", "recency_days", F.asc), ("f_score", "frequency", F.desc), ("m_score", "_money", F.desc)):
+        idx = with_global_index(spark, base.select("customer_id", by, "_n"), [order(by), F.asc("customer_id")], "_i", root)
         s = idx.select("customer_id", (6 - equal_groups(F.col("_i"), F.col("_n"), 5)).alias(score))
         scored = scored.join(s, "customer_id")
     return scored.select("customer_id", "recency_days", "frequency", rounded("_money", 2).alias("monetary"),

@@ -149,10 +149,13 @@ def money_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeated_line_report_of(lines: DataFrame) -> DataFrame:
     """Order lines that arrived more than once: copies, versions, landing times, statuses."""
-    content = [c for c in lines.columns if c not in ("landing_file", "landed_at")]
-    keyed = lines.where(F.col("order_id").isNotNull())
-    # First grouping: one row per distinct version of a line (content without landing columns).
-    versions = keyed.groupBy(*content).agg(
+    # A digest stands for the content without landing columns, so descriptions and addresses are not shuffled.
+    # Adding zero makes 0 of -0, which counts as the same amount.
+    content = [(F.col(c) + F.lit(0.0) if kind == "double" else F.col(c)).cast("string").alias(c)
+               for c, kind in lines.dtypes if c not in ("landing_file", "landed_at")]
+    keyed = lines.where(F.col("order_id").isNotNull()).withColumn("_content", F.sha2(F.to_json(F.struct(*content)), 256))
+    # First grouping: one row per distinct version of a line.
+    versions = keyed.groupBy(*schema.LINE_KEY, "order_status", "_content").agg(
         F.count(F.lit(1)).alias("n"), F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
     g = versions.groupBy(*schema.LINE_KEY).agg(
         F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).alias("versions"),

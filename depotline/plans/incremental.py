@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from depotline.sources.tables import (
     read_if_present,
     read_table,
     replace_partitions,
+    staged,
     write_partitioned,
 )
 
@@ -51,13 +51,6 @@ def _empty_partitions(spark: SparkSession, path: str, days: list[dt.date], row_s
         empty.write.mode("overwrite").parquet(os.path.join(path, f"{PARTITION}={day.isoformat()}"))
 
 
-def _staged(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
-    """``rows`` written once to a new folder under ``root`` and read back."""
-    path = os.path.join(root, f"staging-{uuid.uuid4().hex[:12]}")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def _rewrite_partitions(spark: SparkSession, rows: DataFrame, table_path: str, staging_root: str,
                         touched: DataFrame) -> None:
     """Stage ``rows``, then replace exactly the ``touched`` partitions of the table with them.
@@ -69,9 +62,9 @@ def _rewrite_partitions(spark: SparkSession, rows: DataFrame, table_path: str, s
     touched_days = {r[PARTITION] for r in touched.select(PARTITION).distinct().collect()}
     if not touched_days:
         return
-    staged = _staged(spark, rows, staging_root)
-    staged_days = {r[PARTITION] for r in staged.select(PARTITION).distinct().collect()}
-    replace_partitions(staged, table_path, PARTITION)
+    fresh = staged(spark, rows, staging_root)
+    staged_days = {r[PARTITION] for r in fresh.select(PARTITION).distinct().collect()}
+    replace_partitions(fresh, table_path, PARTITION)
     gone = sorted(d for d in touched_days - staged_days if d is not None)
     _empty_partitions(spark, table_path, gone, rows.schema)
 
@@ -92,12 +85,12 @@ def merge_landed_files(spark: SparkSession, raw: DataFrame, silver_path: str, lo
     done = _try_read(spark, log_path)
     if done is not None:
         files = files.join(done, "landing_file", "left_anti")
-    files = _staged(spark, files, root)
+    files = staged(spark, files, root)
     count = files.count()
     if not count:
         return 0
     new_raw = raw.join(files, "landing_file", "left_semi").select(*raw.columns)
-    new = _staged(spark, silver_lines(bronze_lines(new_raw, run_ts), run_ts), root)
+    new = staged(spark, silver_lines(bronze_lines(new_raw, run_ts), run_ts), root)
     stored = _try_read(spark, silver_path, new.schema)
     if stored is None:
         write_partitioned(new, silver_path, PARTITION)
@@ -181,7 +174,7 @@ def upsert_status_updates(spark: SparkSession, silver_path: str, updates: DataFr
     applied = _try_read(spark, applied_path, updates.schema)
     if applied is not None:
         updates = updates.unionByName(applied.join(updates.select(*schema.LINE_KEY), schema.LINE_KEY, "left_semi"))
-    latest = _staged(spark, compact_status_feed(updates).select(*updates.columns), root)
+    latest = staged(spark, compact_status_feed(updates).select(*updates.columns), root)
     updated, absent = apply_status_updates(stored, latest)
     news = stored.select(PARTITION, *schema.LINE_KEY, F.col("last_update_id").alias("_known")).join(
         latest, schema.LINE_KEY).where(~F.col("update_id").eqNullSafe(F.col("_known")))

@@ -8,10 +8,9 @@ order line (the latest landed).
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import os
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +31,7 @@ from depotline.sources.tables import (
     fresh_work_root,
     read_table,
     shared_root,
+    stored_once,
     table_path,
     write_partitioned,
 )
@@ -78,47 +78,34 @@ def compute_clean_lines(spark: SparkSession, source_dir: str, run_ts=None) -> Da
     return silver_lines(bronze_lines(raw_lines(spark, source_dir), run_ts), run_ts)
 
 
-# Bump when the cleaning rules change, so stored snapshots of older rules are not reused.
-SILVER_RULES_VERSION = "1"
+# Bump when the rules for cleaning or for the marts change, so tables stored under older rules are not reused.
+RULES_VERSION = "2"
 
 
-def _source_fingerprint(spark: SparkSession, path: str) -> str:
-    """Digest of every file under ``path`` (name, size, modification time) and the cleaning rules."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(root, True)
-    entries = []
-    while files.hasNext():
-        st = files.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    digest = hashlib.sha256("\n".join([SILVER_RULES_VERSION, *sorted(entries)]).encode()).hexdigest()
-    return digest[:24]
+def _input_version(spark: SparkSession, path: str) -> str:
+    """Names the files under ``path`` as they are now: their number and a sum over name, size and modification time."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    each = F.xxhash64("path", "length", "modificationTime")  # contents are not read
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(each.cast("decimal(38,0)")), F.lit(0)).alias("sum")).first()
+    return f"{RULES_VERSION}-{row['n']}-{int(row['sum']) % (1 << 64):016x}"
+
+
+def stored_for_input(spark: SparkSession, source_dir: str, name: str, build: Callable[[], DataFrame]) -> str:
+    """Path of the table ``name`` derived from the landed lines as they are now; ``build`` makes it on first use.
+
+    A new or changed file gives the input another version, so a stale table is never read.
+    """
+    version = _input_version(spark, table_path(source_dir, schema.ORDER_LINES))
+    return stored_once(spark, os.path.join(shared_root(spark), "depotline", "derived", version, name), build)
 
 
 def silver_snapshot(spark: SparkSession, source_dir: str) -> str:
     """Path of a stored silver table for the landed lines as they are now, written once.
 
     Analyses read clean lines; rebuilding silver for each of them would rescan
-    and re-deduplicate every landed line. Instead silver is written once per
-    version of the input (a digest of its files) under the shared folder and
-    read back with column pruning. A new landed file changes the digest, so a
-    stale snapshot is never read. Writers stage to a private folder and rename,
-    so concurrent jobs never see a half-written snapshot.
+    and re-deduplicate every landed line.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    key = _source_fingerprint(spark, table_path(source_dir, schema.ORDER_LINES))
-    final = os.path.join(shared_root(spark), "depotline", "silver-snapshots", key)
-    final_path = jvm.org.apache.hadoop.fs.Path(final)
-    fs = final_path.getFileSystem(conf)
-    if not fs.exists(final_path):
-        staging = f"{final}-staging-{uuid.uuid4().hex[:12]}"
-        compute_clean_lines(spark, source_dir).write.mode("overwrite").parquet(staging)
-        fs.mkdirs(final_path.getParent())
-        if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final_path) and not fs.exists(final_path):
-            raise RuntimeError(f"could not publish silver snapshot at {final}")
-    return final
+    return stored_for_input(spark, source_dir, "silver", lambda: compute_clean_lines(spark, source_dir))
 
 
 def clean_lines(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:

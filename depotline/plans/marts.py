@@ -26,7 +26,7 @@ from depotline.operators.measures import (
     orders_total,
     per_order,
 )
-from depotline.plans.layers import clean_lines
+from depotline.plans.layers import clean_lines, stored_for_input
 from depotline.plans.oracle_sql import CLEAN_LINES_CTE, pct_sql, round_sql
 from depotline.schema import ADVANCE, CANCELED, LATE, ON_TIME
 from depotline.sources.tables import fresh_work_root, write_table
@@ -123,6 +123,13 @@ def write_mart(mart: DataFrame, path: str) -> None:
     write_table(mart.coalesce(1), path)
 
 
+def stored_mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The mart for the landed lines as they are now: built on first use, then read as stored."""
+    build = MART_BUILDERS[name]
+    return spark.read.parquet(
+        stored_for_input(spark, source_dir, name, lambda: build(clean_lines(spark, source_dir)).coalesce(1)))
+
+
 def _mart_job(name: str, spark: SparkSession, source_dir: str, work_root: str | None) -> DataFrame:
     root = work_root or fresh_work_root(spark, name)
     mart = MART_BUILDERS[name](clean_lines(spark, source_dir))

@@ -20,6 +20,7 @@ from depotline.plans.marts import (
     SUPPLIER_PERFORMANCE_SQL,
     delivery_performance_mart,
     shipping_analysis_mart,
+    stored_mart,
     supplier_performance_mart,
     write_mart,
 )
@@ -114,30 +115,30 @@ def shipping_mode_measures_long_of(summary: DataFrame) -> DataFrame:
                         "series", "value")
 
 
-# Queries over the landed lines: build the mart in memory, then report.
+# Reports of a source folder read its stored marts, which the first of them builds.
 
 def delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return delivery_report_of(delivery_performance_mart(clean_lines(spark, source_dir)))
+    return delivery_report_of(stored_mart(spark, source_dir, "delivery_performance"))
 
 
 def supplier_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return supplier_report_of(supplier_performance_mart(clean_lines(spark, source_dir)))
+    return supplier_report_of(stored_mart(spark, source_dir, "supplier_performance"))
 
 
 def shipping_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return shipping_report_of(shipping_analysis_mart(clean_lines(spark, source_dir)))
+    return shipping_report_of(stored_mart(spark, source_dir, "shipping_analysis"))
 
 
 def delivery_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return delivery_summary_of(delivery_performance_mart(clean_lines(spark, source_dir)))
+    return delivery_summary_of(stored_mart(spark, source_dir, "delivery_performance"))
 
 
 def top_categories(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
-    return top_categories_of(supplier_performance_mart(clean_lines(spark, source_dir)), n)
+    return top_categories_of(stored_mart(spark, source_dir, "supplier_performance"), n)
 
 
 def shipping_mode_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return shipping_mode_summary_of(shipping_analysis_mart(clean_lines(spark, source_dir)))
+    return shipping_mode_summary_of(stored_mart(spark, source_dir, "shipping_analysis"))
 
 
 def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,32 @@ def fresh_work_root(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "depotline", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def staged(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """``rows`` written once to a new folder under ``root`` and read back."""
+    path = os.path.join(root, f"staging-{uuid.uuid4().hex[:12]}")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> str:
+    """Path of a complete table under ``folder``; the rows of ``build`` are written there only if there is none yet.
+
+    Each writer uses a folder of its own. Spark writes its ``_SUCCESS`` marker
+    last, and only a folder with the marker counts, so nobody reads half a table
+    and no file is renamed, also on object stores.
+    """
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path_of(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(root):
+        complete = [c.getPath() for c in fs.listStatus(root) if fs.exists(path_of(c.getPath(), "_SUCCESS"))]
+        if complete:
+            return min(path.toString() for path in complete)
+    path = os.path.join(folder, uuid.uuid4().hex[:12])
+    build().write.parquet(path)
+    return path
+
+
 def _write_days(df: DataFrame, path: str, keys: tuple[str, ...], overwrite: str) -> None:
     """Write one folder per value of ``keys``, rows of a value together in as few files as its size asks for.
 
