@@ -6,12 +6,12 @@ share in all training text:
     p(w | v) = BIGRAM_SHARE * c(v, w) / c(v) + (1 - BIGRAM_SHARE) * c(w) / (N + n1)
 
 Unknown words together have the share n1 / (N + n1), with n1 the number of words
-seen once. Preceding words are told apart by ``CONTEXTS`` hash classes, so that
-their totals c(v) fit a table of fixed size; for each class the probabilities add
-up to one.
+seen once. Before the first word stands the end of a text. For each preceding word
+the probabilities add up to one.
 
-Everything else stays spread over the cluster. Text goes as blocks of word hashes
-to the shard of the predicted word. A shard holds the trie of its words: sorted
+Everything stays spread over the cluster. Text goes as blocks of word hashes to the
+shard of the predicted word, and a Spark join brings each shard the totals c(v) of
+the words that come before its own. A shard holds the trie of its words: sorted
 words, monotone pointers to the contexts of each, and the contexts, all in
 Elias-Fano form, with smoothed probabilities in 16 bits. The few words that fill
 much of the text are dealt by word and context instead, and every shard knows
@@ -35,12 +35,10 @@ from depotline.llm.elias_fano import SortedIntegers
 from depotline.llm.words import SpanHasher, lower_ascii, mix, text_blocks, word_spans
 from depotline.sources.tables import read_table
 
-CONTEXTS = 1 << 18
 BIGRAM_SHARE = 0.2
 BASE_PRIOR = 0.1
 #: Steps per power of ten in which logarithms of probabilities are kept.
 STEPS = 4096
-_TEXT_START = CONTEXTS
 _TEXT_END = np.uint64(0x5EED)
 #: A word with more than this share of what a shard gets on average is spread over all shards.
 _COMMON = 0.25
@@ -52,7 +50,7 @@ def held_out(doc_id: int | None) -> bool:
 
 
 def block_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, context class and row of every token of a block; each row ends with an end token."""
+    """Hash, hash of the token before, and row of every token of a block; each row ends with an end token, which also counts as before it."""
     data = lower_ascii(data)
     starts, ends, firsts = word_spans(data, offsets)
     n_rows = len(offsets) - 1
@@ -61,22 +59,20 @@ def block_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     is_word = np.ones(len(tokens), bool)
     is_word[firsts[1:] + np.arange(n_rows)] = False
     tokens[is_word] = SpanHasher(data)(starts, ends)
-    contexts = np.full(len(tokens), _TEXT_START, np.int64)
-    follows = np.flatnonzero(rows[1:] == rows[:-1]) + 1
-    contexts[follows] = (tokens[follows - 1] % np.uint64(CONTEXTS)).astype(np.int64)
-    return tokens, contexts, rows
+    return tokens, np.concatenate([tokens[-1:], tokens[:-1]]), rows
 
 
 class Trie:
     """Words of one shard, the contexts that each followed, and their smoothed probabilities."""
 
     def __init__(self, tokens: np.ndarray, contexts: np.ndarray, context_totals: np.ndarray, n: int, once: int, common: dict[int, int]):
-        """``common``: counts of the words that are spread over all shards."""
+        """``contexts`` are places in ``context_totals``; ``common``: counts of the words that are spread over all shards."""
+        self.n_contexts = np.uint64(len(context_totals))
         spread = np.array(sorted(common), np.uint64)
         words, which, self.counts = np.unique(np.concatenate([tokens, spread]), return_inverse=True, return_counts=True)
         self.counts[np.searchsorted(words, spread)] = [common[int(w)] for w in spread]
-        pairs, seen = np.unique(which[: len(tokens)].astype(np.uint64) * np.uint64(CONTEXTS + 1) + contexts.astype(np.uint64), return_counts=True)
-        owner, context = np.divmod(pairs, np.uint64(CONTEXTS + 1))
+        pairs, seen = np.unique(which[: len(tokens)].astype(np.uint64) * self.n_contexts + contexts.astype(np.uint64), return_counts=True)
+        owner, context = np.divmod(pairs, self.n_contexts)
         self.words, self.pairs = SortedIntegers(words), SortedIntegers(pairs)
         self.pointers = SortedIntegers(np.searchsorted(owner, np.arange(len(words) + 1)).astype(np.uint64))
         share = self.counts / (n + once)
@@ -90,7 +86,7 @@ class Trie:
         known = np.flatnonzero(word >= 0)
         counts, alone, after = np.zeros(len(tokens)), np.zeros(len(tokens)), np.full(len(tokens), np.nan)
         counts[known], alone[known] = self.counts[word[known]], self.alone[word[known]] / -STEPS
-        pair = self.pairs.find(word[known].astype(np.uint64) * np.uint64(CONTEXTS + 1) + contexts[known].astype(np.uint64))
+        pair = self.pairs.find(word[known].astype(np.uint64) * self.n_contexts + contexts[known].astype(np.uint64))
         after[known[pair >= 0]] = self.after[pair[pair >= 0]] / -STEPS
         return counts, alone, after
 
@@ -110,22 +106,11 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def context_table(counts: DataFrame, shards: int) -> tuple[np.ndarray, int, int, int, dict[int, int]]:
-    """Uses of each context class, number of training tokens, of different ones, of those seen once, and common words.
-
-    The table has a fixed size. Common words are looked for among the most frequent of each class.
-    """
-    bits = F.col("word").bitwiseAND(F.lit(CONTEXTS - 1))
-    is_end = F.col("word") == int(_TEXT_END)
-    rows = counts.groupBy(F.when(is_end, F.lit(_TEXT_START)).otherwise(bits).alias("context")).agg(
-        F.sum("n").alias("uses"), F.count(F.lit(1)).alias("words"), F.count_if(F.col("n") == 1).alias("once"),
-        F.max("n").alias("most"), F.max_by("word", "n").alias("word")).toPandas()
-    totals = np.zeros(CONTEXTS + 1, np.int64)
-    totals[rows["context"].to_numpy(np.int64)] = rows["uses"].to_numpy(np.int64)
-    n = int(totals.sum())
-    top = rows[rows["most"] > _COMMON * n / shards]
-    common = dict(zip(top["word"].to_numpy(np.int64).view(np.uint64).tolist(), top["most"].tolist()))
-    return totals, n, int(rows["words"].sum()), int(rows["once"].sum()), common
+def corpus_counts(counts: DataFrame, shards: int) -> tuple[int, int, int, dict[int, int]]:
+    """Number of training tokens, of different ones, of those seen once, and the common words with their counts."""
+    n, words, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
+    top = counts.where(F.col("n") > _COMMON * n / shards).collect()  # at most shards / _COMMON words
+    return n, words, once, {r["word"] % (1 << 64): r["n"] for r in top}
 
 
 def score_documents(docs: DataFrame, shards: int | None = None) -> DataFrame:
@@ -136,7 +121,8 @@ def score_documents(docs: DataFrame, shards: int | None = None) -> DataFrame:
     token alone. Repeated rows count and are scored as often as they come.
     """
     shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    totals, n, words, once, common = context_table(word_counts(docs), shards)
+    word_totals = word_counts(docs).checkpoint()
+    n, words, once, common = corpus_counts(word_totals, shards)
     spread = np.array(sorted(common), np.uint64)
     once = max(once, 1)
     unknown = np.log10(once / (n + once))
@@ -150,7 +136,7 @@ def score_documents(docs: DataFrame, shards: int | None = None) -> DataFrame:
             for first, last, data, offsets in text_blocks(batch.column(1), 4 << 20):
                 tokens, contexts, rows = block_tokens(data, offsets)
                 training = np.packbits([not held_out(i) for i in ids[first:last]]).tobytes()
-                dealt = np.where(np.isin(tokens, spread), mix(tokens + contexts.astype(np.uint64)), tokens)
+                dealt = np.where(np.isin(tokens, spread), mix(tokens + mix(contexts)), tokens)
                 shard = (dealt >> np.uint64(20)) % np.uint64(shards)
                 order = np.lexsort((tokens, shard))
                 tokens, contexts, rows, cuts = tokens[order], contexts[order], rows[order], np.searchsorted(shard[order], np.arange(shards + 1))
@@ -159,22 +145,37 @@ def score_documents(docs: DataFrame, shards: int | None = None) -> DataFrame:
                     about = s == number % shards
                     if a < b or about:
                         own, uses = np.unique(tokens[a:b], return_counts=True)
-                        parts = (own, uses.astype(np.uint32), contexts[a:b].astype(np.uint32), rows[a:b].astype(np.uint32))
+                        before, places = np.unique(contexts[a:b], return_inverse=True)
+                        parts = (own, uses.astype(np.uint32), before, places.astype(np.uint32), rows[a:b].astype(np.uint32))
                         sent.append((s, number, *(x.tobytes() for x in parts), training, ids[first:last] if about else None))
                     if len(sent) == 16 or s == shards - 1 and sent:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*sent), (pa.int32(), pa.int64(), *[pa.binary()] * 5, pa.list_(pa.int64())))], names=names)
+                        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*sent), (pa.int32(), pa.int64(), *[pa.binary()] * 6, pa.list_(pa.int64())))], names=names)
                         sent = []
                 number += 1
 
-    names = ["shard", "block", "words", "uses", "contexts", "rows", "training", "ids"]
-    message = "shard int, block bigint, words binary, uses binary, contexts binary, rows binary, training binary, ids array<bigint>"
+    names = ["shard", "block", "words", "uses", "before", "contexts", "rows", "training", "ids"]
+    message = "shard int, block bigint, words binary, uses binary, before binary, contexts binary, rows binary, training binary, ids array<bigint>"
+
+    def preceding(table: pa.Table) -> pa.Table:
+        """The different words that come before the words of a shard."""
+        found = np.unique(np.concatenate([np.frombuffer(b, np.int64) for b in table["before"].to_pylist()]))
+        return pa.table({"shard": pa.array(np.full(len(found), table["shard"][0].as_py()), pa.int32()), "word": found})
+
+    def answer(table: pa.Table, known: pa.Table) -> pa.Table:
+        """Build the trie of a shard from the training tokens of all its messages, then score every message.
 
-    def answer(table: pa.Table) -> pa.Table:
-        """Build the trie of a shard from the training tokens of all its messages, then score every message."""
+        ``known`` has the totals of the preceding words; those it lacks are in no training text.
+        """
+        preceded = known["word"].to_numpy().view(np.uint64)
+        order = np.argsort(preceded)
+        preceded, totals = np.append(preceded[order], np.uint64(0)), np.append(known["n"].to_numpy()[order], 0)
         blocks = []
-        for m in table.select(names[2:6]).to_pylist():
+        for m in table.select(names[2:7]).to_pylist():
             tokens = np.repeat(np.frombuffer(m["words"], np.uint64), np.frombuffer(m["uses"], np.uint32))
-            blocks.append((tokens, np.frombuffer(m["contexts"], np.uint32).astype(np.int64), np.frombuffer(m["rows"], np.uint32)))
+            before = np.frombuffer(m["before"], np.uint64)
+            places = np.searchsorted(preceded[:-1], before)
+            places[preceded[places] != before] = len(totals) - 1
+            blocks.append((tokens, places[np.frombuffer(m["contexts"], np.uint32)], np.frombuffer(m["rows"], np.uint32)))
         learn = [np.unpackbits(np.frombuffer(t, np.uint8))[rows].astype(bool) for t, (_, _, rows) in zip(table["training"].to_pylist(), blocks)]
         trie = Trie(np.concatenate([b[0][k] for b, k in zip(blocks, learn)]), np.concatenate([b[1][k] for b, k in zip(blocks, learn)]), totals, n, once, common)
         sums = []
@@ -205,7 +206,9 @@ def score_documents(docs: DataFrame, shards: int | None = None) -> DataFrame:
             "n_known": known.astype(np.int64), "train_tokens": np.full(len(ids), n), "base_score": base - tokens * base_all, "score": score})
 
     sent = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(send, message)
-    answers = sent.groupBy("shard").applyInArrow(
+    needed = sent.groupBy("shard").applyInArrow(preceding, "shard int, word bigint")
+    totals = needed.join(word_totals, "word").select("shard", "word", "n")
+    answers = sent.groupBy("shard").cogroup(totals.groupBy("shard")).applyInArrow(
         answer, "block bigint, rows binary, base binary, score binary, known binary, tokens binary, ids array<bigint>")
     return answers.groupBy("block").applyInArrow(
         gather, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

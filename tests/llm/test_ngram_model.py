@@ -43,6 +43,17 @@ def test_scores_match_plain_counts(spark):
 
     texts = {i: " ".join(walk()) for i in range(300)}
     texts |= {300: None, 301: "", 302: "new words only here", 303: "wind " * 3000}
+    found = assert_plain_counts(spark, texts)
+    held = [r for r in found if r["held_out"]]
+    assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
+
+
+def test_every_preceding_word_has_its_own_counts(spark):
+    texts = {i: f"v{i} w{i % 7} " * (1 + 50 * (i % 2)) for i in range(6000)}
+    assert_plain_counts(spark, texts)
+
+
+def assert_plain_counts(spark, texts):
     docs = spark.createDataFrame([(i, t, 0.5) for i, t in texts.items()], "doc_id long, text string, score double")
     out = {i: zlib.crc32(str(i).encode()) % 10 == 0 for i in texts}
     single, pairs, before = Counter(), Counter(), Counter()
@@ -65,8 +76,7 @@ def test_scores_match_plain_counts(spark):
         assert (r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) == (out[r["doc_id"]], len(own), sum(single[t] > 0 for t in own), n)
         assert abs(r["base_score"] - base) < 1e-6
         assert abs(r["score"] - score) < 0.001 * len(own)
-    held = [r for r in found if r["held_out"]]
-    assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
+    return found
 
 
 def test_repeats_and_no_documents(spark):
