@@ -101,13 +101,13 @@ def edited(text: str, next_text: str) -> str:
 def fingerprint_documents(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     """Fingerprints of each document and of its text with the last quarter replaced by the start of the next document's.
 
-    Columns: doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
+    Columns: doc_id, n_chars, text_sha256, edited_sha256, fingerprint, edited_fingerprint,
     near_edited and near_next, the likeness to the edited text and to the next
     document. The next document is that with the next higher doc_id; after the
     last comes the first. Repeated rows follow each other. Null texts are empty,
     and a null doc_id comes first. Texts are shuffled once.
     """
-    schema = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    schema = ("doc_id bigint, n_chars bigint, text_sha256 string, edited_sha256 string, fingerprint string, edited_fingerprint string, "
               "near_edited double, near_next double")
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
@@ -132,10 +132,10 @@ def fingerprint_documents(docs: DataFrame, ranges: int | None = None) -> DataFra
             own, other = signatures(pa.array(texts, pa.string())), signatures(pa.array(changed, pa.string()))
             columns = [
                 [i for i, _, _ in part[:-1]], [len(t) for t in texts[:-1]],
-                [hashlib.sha256(t.encode()).hexdigest() for t in changed], _hex(own[:-1]), _hex(other),
+                *([hashlib.sha256(t.encode()).hexdigest() for t in some] for some in (texts[:-1], changed)), _hex(own[:-1]), _hex(other),
                 likeness(own[:-1], other), likeness(own[:-1], own[1:]),
             ]
-            kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+            kinds = [pa.int64(), pa.int64(), *[pa.string()] * 4, pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[x.split()[0] for x in schema.split(", ")])
 
     ranges = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -173,8 +173,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return both.where(common / (F.col("size_a") + F.col("size_b") - common) >= similarity).select("a", "b")
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """doc_id and class_id of each row; class_id is the smallest doc_id reachable over near-duplicate links.
+def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """text_sha256 and class_id of each different text; class_id is the smallest doc_id reachable over near-duplicate links.
 
     Texts that agree in a band are linked if they share at least ``similarity``
     of their shingles. First each text is compared with one leader of every band,
@@ -209,9 +209,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     classes = texts.join(components(links), "node", "left").select("digest", "first_id", F.coalesce("component", "node").alias("class"))
     names = classes.groupBy("class").agg(F.min("first_id").alias("class_id"))
-    return marked.join(classes.join(names, "class").select("digest", "class_id"), "digest").select("doc_id", "class_id")
+    return classes.join(names, "class").select(F.col("digest").alias("text_sha256"), "class_id")
+
+
+def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """doc_id and class_id of each row, as ``text_classes`` finds them."""
+    own = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    return own.join(text_classes(docs, similarity), "text_sha256").select("doc_id", "class_id")
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fingerprints of every text of the ``documents`` table, compared with an edited text and the next document."""
-    return fingerprint_documents(read_table(spark, source_dir, "documents"))
+    """Fingerprints of every text of the ``documents`` table, compared with an edited text and the next document, and its class of near duplicates."""
+    docs = read_table(spark, source_dir, "documents")
+    return fingerprint_documents(docs).join(text_classes(docs), "text_sha256").drop("text_sha256")

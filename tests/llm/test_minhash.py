@@ -91,3 +91,12 @@ def test_classes_of_odd_rows(spark):
     found = minhash.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, [(None, 7), (7, 7), (7, 7), (7, 7), (None, None), (9, 9)]))
     assert minhash.near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_fingerprints_name_the_class_of_distant_near_copies(spark, tmp_path):
+    texts = made_up_texts()
+    rows = [(1, texts[0]), (2, texts[4]), (3, None), (4, texts[8]), (5, texts[0] + " end"), (5, texts[4]), (None, texts[8]), (6, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = minhash.document_fingerprints(spark, str(tmp_path)).select("doc_id", "n_chars", "class_id").collect()
+    classes = [1, 2, 3, 4, 1, 2, 4, 3]
+    assert sorted(map(repr, map(tuple, found))) == sorted(repr((i, len(t or ""), c)) for (i, t), c in zip(rows, classes))
