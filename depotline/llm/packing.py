@@ -29,6 +29,8 @@ from depotline.sources.tables import read_table
 
 LENGTH = 2048
 SEPARATOR = 1
+#: Markers in a text that are one token each, as in the byte_bpe_50k tokenizer.
+MARKERS = {"<|endoftext|>": 50256}
 #: Pieces packed together; a group's waste is a few sequences in about two thousand.
 GROUP_PIECES = 4096
 #: The split pattern that belongs to the byte_bpe_50k vocabulary.
@@ -45,7 +47,7 @@ def encoder(path: str) -> tiktoken.Encoding:
     """The byte-level BPE whose token bytes and ranks are listed in ``path``; one per worker process."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=MARKERS)
 
 
 def token_ids(text: str | None, bpe: tiktoken.Encoding, chunk: int = _CHUNK) -> np.ndarray:
@@ -54,7 +56,7 @@ def token_ids(text: str | None, bpe: tiktoken.Encoding, chunk: int = _CHUNK) ->
     while start < len(text):
         cut = _SAFE_CUT.search(text, start + chunk) if len(text) - start > chunk else None
         end = cut.start() if cut else len(text)
-        parts.append(np.array(bpe.encode_ordinary(text[start:end]), "<u4"))
+        parts.append(np.array(bpe.encode(text[start:end], allowed_special="all"), "<u4"))
         start = end
     return np.concatenate([*parts, np.array([SEPARATOR], "<u4")])
 

@@ -32,9 +32,8 @@ def test_first_fit_decreasing_matches_a_plain_search(lengths):
 
 def test_ids_equal_the_tokenizer_also_across_cuts():
     plain = Tokenizer.from_file(VOCABULARY.replace(".tiktoken", ".json"))
-    plain.encode_special_tokens = True
     bpe = packing.encoder(VOCABULARY)
-    for text in ["", "It's  a test\n\n of   cuts. é😀 1234 x", "word " * 50, "a b  c d e\t f 's <|endoftext|> g", "x" * 300]:
+    for text in ["", "It's  a test\n\n of   cuts. é😀 1234 x", "word " * 50, "a b  c d e\t f 's <|endoftext|> g", "a  <|endoftext|><|endoftext|>\n b <|endoftext|", "x" * 300]:
         ids = plain.encode(text, add_special_tokens=False).ids + [1]
         assert packing.token_ids(text, bpe).tolist() == ids
         assert packing.token_ids(text, bpe, chunk=5).tolist() == ids
