@@ -12,7 +12,7 @@ the probabilities add up to one.
 Everything stays spread over the cluster. Text goes as blocks of word hashes to the
 shard of the predicted word, and a Spark join brings each shard the totals c(v) of
 the words that come before its own. A shard holds the trie of its words: sorted
-words, monotone pointers to the contexts of each, and the contexts, all in
+words, and one sorted list of all pairs of a word and a context, both in
 Elias-Fano form, with smoothed probabilities in 16 bits. The few words that fill
 much of the text are dealt by word and context instead, and every shard knows
 their counts, so none gets all of a common word. A shard answers for all
@@ -74,7 +74,6 @@ class Trie:
         pairs, seen = np.unique(which[: len(tokens)].astype(np.uint64) * self.n_contexts + contexts.astype(np.uint64), return_counts=True)
         owner, context = np.divmod(pairs, self.n_contexts)
         self.words, self.pairs = SortedIntegers(words), SortedIntegers(pairs)
-        self.pointers = SortedIntegers(np.searchsorted(owner, np.arange(len(words) + 1)).astype(np.uint64))
         share = self.counts / (n + once)
         after = BIGRAM_SHARE * seen / context_totals[context.astype(np.int64)]
         self.alone = np.round(-STEPS * np.log10(share)).astype(np.uint16)
