@@ -58,6 +58,12 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _is_octet(digits: str) -> bool:
+    """Whether the number is at most 255. It may have any number of leading zeros, more than ``int`` reads."""
+    digits = digits.lstrip("0")
+    return len(digits) < 4 and int(digits or "0") < 256
+
+
 def _emails(text: str) -> list[tuple[int, int]]:
     """From each @ back over the local part and on over the host, so that long runs without an @ cost nothing."""
     found, done, at = [], 0, text.find("@")
@@ -80,7 +86,7 @@ def pattern_spans(text: str) -> list[Span]:
     if not _HINT.search(text):
         return []
     found = [(0, a, b) for a, b in _emails(text)]
-    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m[0].split("."))]
+    found += [(1, *m.span()) for m in _IP.finditer(text) if all(_is_octet(x) for x in m[0].split("."))]
     for kind, pattern, least, most in ((2, _CARD, 16, 19), (3, _PHONE, 8, 15)):
         for m in pattern.finditer(text):
             digits = re.sub(r"[^0-9]", "", m[0])

@@ -107,3 +107,8 @@ def test_masking_and_odd_rows(spark):
     masked = {r["doc_id"]: r for r in pd_.mask_private_data(docs).collect()}
     assert (masked[1]["text"], masked[1]["n_chars"], masked[2]["text"]) == ("mail <email> now", 16, None)
     assert pd_.mask_private_data(docs.limit(0)).count() == 0 and pd_.find_private_data(docs.limit(0)).count() == 0
+
+
+def test_an_address_may_have_thousands_of_leading_zeros():
+    text = "0" * 5000 + ".1.1.1 and " + "0" * 5000 + "256.1.1.1"
+    assert pd_.pattern_spans(text) == [(1, 0, 5006)]
