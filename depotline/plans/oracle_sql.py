@@ -38,6 +38,9 @@ _TIE_BREAK = ", ".join(
     if c not in schema.LINE_KEY and c not in ("landed_at", "ingestion_timestamp")
 )
 
+# Order of a line's landed versions, latest first.
+LATEST_FIRST = f"landed_at DESC NULLS LAST, {_TIE_BREAK}"
+
 BRONZE_CTE = f"""bronze AS (
   SELECT *, landing_file AS source_file_name, {parse_date_sql('order_date_raw')} AS order_date
   FROM order_lines_raw
@@ -52,5 +55,5 @@ clean_lines AS (
   WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL
   QUALIFY row_number() OVER (
     PARTITION BY order_id, order_item_id
-    ORDER BY landed_at DESC NULLS LAST, {_TIE_BREAK}) = 1
+    ORDER BY {LATEST_FIRST}) = 1
 )"""
