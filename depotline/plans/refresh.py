@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from depotline.plans.layers import bronze_lines, raw_lines, silver_snapshot, write_bronze, write_silver
 from depotline.plans.marts import MART_BUILDERS, write_mart
@@ -54,19 +55,35 @@ def gold_refresh(spark: SparkSession, source_dir: str, work_root: str | None = N
 
 
 def refresh_from_export(spark: SparkSession, export: str, work_root: str | None = None, run_ts=None,
-                        encoding: str = "UTF-8") -> dict[str, str]:
+                        encoding: str = "UTF-8", columns: StructType | None = None) -> dict[str, str]:
     """Bronze, silver and marts from CSV files under the original export's headers; the paths of the marts written.
 
     ``export`` is a file, a folder or a pattern. The export has no landing time, so of clean rows
     with one key any one stays. A rerun into the same ``work_root`` replaces all earlier content.
+    ``columns`` declares the file's columns and types; without it they are inferred in an extra pass.
     """
     root = work_root or fresh_work_root(spark, "refresh_from_export")
     bronze_path, silver_path = os.path.join(root, "bronze"), os.path.join(root, "silver")
-    write_bronze(bronze_lines(read_export_csv(spark, export, encoding), run_ts), bronze_path)
+    write_bronze(bronze_lines(read_export_csv(spark, export, encoding, columns), run_ts), bronze_path)
     write_silver(spark.read.parquet(bronze_path), silver_path, run_ts)
     return refresh_marts(spark, silver_path, os.path.join(root, "gold"))
 
 
+def mart_figures(spark: SparkSession, marts: dict[str, str]) -> DataFrame:
+    """Every figure of the stored ``marts`` (name to path) as a row: mart, group_1, group_2, measure and value.
+
+    The two groups are the mart's first two columns. Marts of different columns can so be compared as one table.
+    """
+    parts = []
+    for name, path in marts.items():
+        mart = spark.read.parquet(path)
+        first, second, *measures = mart.columns
+        figures = mart.select(F.col(first).alias("group_1"), F.col(second).alias("group_2"), F.explode(F.array(*[
+            F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])).alias("figure"))
+        parts.append(figures.select(F.lit(name).alias("mart"), "group_1", "group_2", "figure.measure", "figure.value"))
+    return reduce(DataFrame.unionAll, parts)
+
+
 def full_refresh(spark: SparkSession, source_dir: str, work_root: str | None = None, run_ts=None) -> DataFrame:
     """Rebuild bronze, silver and the marts from all landed lines; report rows per table."""
     root = work_root or fresh_work_root(spark, "full_refresh")
