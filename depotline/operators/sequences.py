@@ -64,3 +64,29 @@ def segment_rows(df: DataFrame, entity: list[str], bucket: Column, order: list[s
     seg = F.coalesce(F.col("_inner_seg"), F.when(F.col("_first_start"), F.col("_first_key")), F.col("_carried"))
     return j.withColumn(segment_col, seg).drop(
         "_bucket", "_key", "_vals", "_inner_start", "_inner_seg", "_first_start", "_first_key", "_carried")
+
+
+def running_totals(df: DataFrame, entity: list[str], bucket: Column, order: list[str], totals: dict[str, str]) -> DataFrame:
+    """Add a running total for each of ``totals``: new name to ``sum(column)`` or ``max(column)``.
+
+    A total covers the entity's rows up to and including the current one under ``order``, which must be ascending
+    with the bucket. Rows are added up within their bucket, and a table of one row per bucket carries the totals
+    on, so an entity's rows are spread over as many tasks as it has buckets. Nulls in the entity are one value.
+    """
+    rows = df.withColumn("_bucket", bucket)
+    in_bucket = Window.partitionBy(*entity, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*entity).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = rows.groupBy(*entity, "_bucket").agg(*[F.expr(t).alias(name) for name, t in totals.items()])
+    again = {name: f"{t.split('(')[0]}({name})" for name, t in totals.items()}
+    carried = whole.select(
+        *[F.col(c).alias(f"_of_{c}") for c in [*entity, "_bucket"]],
+        *[F.expr(t).over(earlier).alias(f"_carried_{name}") for name, t in again.items()])
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*entity, "_bucket"]]
+    joined = rows.withColumns({name: F.expr(t).over(in_bucket) for name, t in totals.items()}).join(carried, same)
+
+    def both(name: str, total: str) -> Column:
+        if total.startswith("max"):
+            return F.greatest(name, f"_carried_{name}")
+        return F.coalesce(F.col(name) + F.col(f"_carried_{name}"), name, f"_carried_{name}")
+
+    return joined.select(*df.columns, *[both(name, t).alias(name) for name, t in totals.items()])

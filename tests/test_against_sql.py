@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from depotline.plans import analytics, audits, history, layers, marts, profile, reports, sequences
+from depotline.plans import analytics, audits, history, layers, marts, profile, reports, sequences, timelines
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of
 
 CASES = [
@@ -60,6 +60,9 @@ CASES = [
     (audits.product_dimension, audits.PRODUCT_DIMENSION_SQL, False),
     (sequences.visitor_sessions, sequences.VISITOR_SESSIONS_SQL, False),
     (sequences.customer_address_history, sequences.CUSTOMER_ADDRESS_HISTORY_SQL, False),
+    (timelines.customer_history_features, timelines.CUSTOMER_HISTORY_FEATURES_SQL, False),
+    (timelines.lines_in_transit, timelines.LINES_IN_TRANSIT_SQL, False),
+    (timelines.delivery_time_curve, timelines.DELIVERY_TIME_CURVE_SQL, False),
     (profile.landed_column_profile, profile.LANDED_COLUMN_PROFILE_SQL, False),
     (history.delivery_mart_history, history.DELIVERY_MART_HISTORY_SQL, False),
     (history.order_status_transitions, history.ORDER_STATUS_TRANSITIONS_SQL, False),
