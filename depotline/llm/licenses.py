@@ -57,35 +57,41 @@ def phrase_pairs(spark: SparkSession) -> DataFrame:
     return table.select(F.xxhash64("a", "b").alias("pair"), "phrase", "place", "pairs", "exact", "label")
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """doc_id, text (null as empty) and ``key``, 128 bits that name the text. Finds belong to texts, whatever the ids."""
+    text = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", text.alias("text"), F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")).alias("key"))
+
+
 def diagonals(docs: DataFrame) -> DataFrame:
-    """Votes by doc_id, phrase and diagonal; ``voted`` has one bit for each pair of the phrase."""
+    """Votes by text, phrase and diagonal; ``voted`` has one bit for each pair of the phrase."""
     own = words(F.col("text"))
-    hashes = docs.select("doc_id", own.alias("words")).select(
-        "doc_id", F.posexplode(F.zip_with("words", F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.xxhash64(a, b))).alias("position", "pair"))
+    hashes = docs.select("key", own.alias("words")).select(
+        "key", F.posexplode(F.zip_with("words", F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.xxhash64(a, b))).alias("position", "pair"))
     votes = hashes.join(F.broadcast(phrase_pairs(docs.sparkSession)), "pair")
-    return votes.groupBy("doc_id", "phrase", "pairs", "exact", "label", (F.col("position") - F.col("place")).alias("diagonal")).agg(
+    return votes.groupBy("key", "phrase", "pairs", "exact", "label", (F.col("position") - F.col("place")).alias("diagonal")).agg(
         F.bit_or(F.expr("shiftleft(1L, place)")).alias("voted"))
 
 
 def merged_spans(votes: DataFrame) -> DataFrame:
     """Spans of each notice: votes on neighbouring diagonals put together, if enough of its pairs voted."""
-    line = Window.partitionBy("doc_id", "phrase").orderBy("diagonal")
+    line = Window.partitionBy("key", "phrase").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(line) > MAX_SHIFT, F.lit(True))
     numbered = votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(line))
-    return numbered.groupBy("doc_id", "phrase", "pairs", "label", "span").agg(
+    return numbered.groupBy("key", "phrase", "pairs", "label", "span").agg(
         F.bit_or("voted").alias("voted"), F.min("diagonal").alias("first"), F.max("diagonal").alias("last")
     ).where(F.bit_count("voted") >= MIN_VOTES * F.col("pairs"))
 
 
 def verified_labels(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """doc_id, labels and score of documents where a span holds nearly all words of its notice, looked up in the text."""
-    spans = broadcast_if_small(spans.select(F.col("doc_id").alias("id"), "phrase", "pairs", "label", "first", "last").checkpoint())
+    """key, labels and score of texts where a span holds nearly all words of its notice, looked up in the text."""
+    spans = broadcast_if_small(spans.select(F.col("key").alias("of"), "phrase", "pairs", "label", "first", "last").checkpoint())
     start = F.greatest(F.col("first"), F.lit(0))
     part = F.slice(words(F.col("text")), start + 1, F.col("last") + F.col("pairs") + 1 - start)
     wanted = F.array_distinct(F.split("phrase", " "))
-    found = docs.select("doc_id", "text").join(spans, F.col("doc_id").eqNullSafe(F.col("id"))).select(
-        "doc_id", "label", (F.size(F.array_intersect(wanted, part)) / F.size(wanted)).alias("score"))
-    return found.where(F.col("score") >= MIN_WORDS).groupBy("doc_id").agg(
+    found = docs.select("key", "text").join(spans, F.col("key") == F.col("of")).select(
+        "key", "label", (F.size(F.array_intersect(wanted, part)) / F.size(wanted)).alias("score"))
+    return found.where(F.col("score") >= MIN_WORDS).groupBy("key").agg(
         F.collect_set("label").alias("more_labels"), F.max("score").alias("more_score"))
 
 
@@ -95,16 +101,16 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     n_base counts the places of exact phrases; first_word and last_word are their
     smallest and largest start. ``labels`` adds those of verified notices, and
     ``score`` is the best share of a phrase's words found: 1 for exact phrases, 0
-    without any. A null text has no words. Rows that share a doc_id share their finds.
+    without any. A null text has no words. Ids can be null or repeated.
     """
+    docs = keyed(docs)
     votes = diagonals(docs).checkpoint()
-    exact = votes.where(F.col("exact") & (F.bit_count("voted") == F.col("pairs"))).groupBy(F.col("doc_id").alias("exact_id")).agg(
+    exact = votes.where(F.col("exact") & (F.bit_count("voted") == F.col("pairs"))).groupBy("key").agg(
         F.count(F.lit(1)).alias("n_base"), F.min("diagonal").cast("bigint").alias("first_word"),
         F.max("diagonal").cast("bigint").alias("last_word"), F.collect_set("label").alias("base_labels"))
-    more = verified_labels(docs, merged_spans(votes.where("not exact"))).withColumnRenamed("doc_id", "more_id")
-    counted = docs.select("doc_id", F.size(words(F.col("text"))).cast("bigint").alias("n_words"))
-    joined = counted.join(exact, F.col("doc_id").eqNullSafe(F.col("exact_id")), "left").join(
-        more, F.col("doc_id").eqNullSafe(F.col("more_id")), "left")
+    more = verified_labels(docs, merged_spans(votes.where("not exact")))
+    counted = docs.select("doc_id", "key", F.size(words(F.col("text"))).cast("bigint").alias("n_words"))
+    joined = counted.join(exact, "key", "left").join(more, "key", "left")
     none = F.array().cast("array<string>")
     base, added = F.coalesce("base_labels", none), F.coalesce("more_labels", none)
     return joined.select(

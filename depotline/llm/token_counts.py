@@ -1,7 +1,6 @@
 """Token counts of documents under a unigram model, by dynamic programming over a shared trie.
 
-A text is cut into pre-tokens: a run of white space with the word after it, at
-most ``LONGEST`` bytes at a time. Each pre-token is split into vocabulary pieces
+A text is cut into pre-tokens: a run of white space with the word after it. Each pre-token is split into vocabulary pieces
 so that the sum of the pieces' costs is lowest. Piece costs follow from the
 vocabulary alone: the frequency of a piece is taken to fall with its rank (Zipf).
 
@@ -10,6 +9,9 @@ to a node depends on the bytes on its path only, so it is computed once for all
 pre-tokens that share this prefix, level by level for all nodes of a level at
 once. The counts stored at the ends of the pre-tokens are then added up per
 document. Prefixes and pieces are compared by 64-bit hashes.
+
+Pre-tokens of more than ``LONGEST`` bytes, as in text without spaces, share hardly
+more than their beginnings. They are split in the same way, but one at a time.
 """
 
 from __future__ import annotations
@@ -27,8 +29,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from depotline.llm.words import SpanHasher, text_blocks, word_spans
 from depotline.sources.tables import read_table
 
-#: Bytes of a pre-token at most. Longer runs, as in text without spaces, are cut.
+#: Bytes of the longest pre-tokens in the trie.
 LONGEST = 64
+#: Bytes of a longer pre-token that are looked at together.
+_STRETCH = 1 << 16
 #: A cost is this many times a whole-number score, plus one for each piece: fewer pieces win a tie.
 _STEP = 128
 
@@ -45,7 +49,7 @@ class Vocabulary:
         ranks = np.arange(len(pieces)) + 1.0
         scores = np.round(1024 * np.log(ranks * np.sum(1 / ranks))).astype(np.int64)
         self.hashes, self.costs = hashes[order], (scores * _STEP + 1)[order]
-        self.lengths = sorted({len(p) for p in pieces if len(p) <= LONGEST})
+        self.lengths = sorted({len(p) for p in pieces})
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[(hashes >> np.uint64(44)).astype(np.int64)] = True
 
@@ -72,12 +76,29 @@ def pre_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     _, word_ends, _ = word_spans(data, offsets)
     cuts = np.union1d(word_ends, offsets)
     cuts = cuts[cuts <= len(data)]
-    length = np.diff(cuts)
-    parts = -(-length // LONGEST)
-    before = np.cumsum(parts) - parts
-    starts = np.repeat(cuts[:-1], parts) + LONGEST * (np.arange(parts.sum()) - np.repeat(before, parts))
-    ends = np.minimum(starts + LONGEST, np.repeat(cuts[1:], parts))
-    return starts, ends, np.searchsorted(starts, offsets)
+    return cuts[:-1], cuts[1:], np.searchsorted(cuts[:-1], offsets)
+
+
+def long_piece_count(vocabulary: Vocabulary, span_hash: SpanHasher, start: int, end: int) -> int:
+    """Number of pieces in the cheapest split of one long pre-token."""
+    longest = vocabulary.lengths[-1]
+    best = [(0, 0)]  # lowest score and number of pieces up to the last places, the newest last
+    for first in range(start, end, _STRETCH):
+        last = min(first + _STRETCH, end)
+        found = []
+        for n in vocabulary.lengths:
+            ends = np.arange(max(first + 1, start + n), last + 1)
+            cost = vocabulary.cost(span_hash(ends - n, ends))
+            real = np.flatnonzero(cost < 1 << 60)
+            found.append(np.column_stack([ends[real], np.full(len(real), n), cost[real] // _STEP]))
+        found = np.concatenate(found)
+        found = found[np.argsort(found[:, 0], kind="stable")]
+        cuts = np.searchsorted(found[:, 0], np.arange(first + 1, last + 2)).tolist()
+        pieces = found[:, 1:].tolist()
+        for a, b in zip(cuts, cuts[1:]):
+            best.append(min((best[-n][0] + score, best[-n][1] + 1) for n, score in pieces[a:b]))
+        best = best[-longest:]
+    return best[-1][1]
 
 
 def piece_counts(vocabulary: Vocabulary, span_hash: SpanHasher, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -109,7 +130,10 @@ def block_counts(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray)
     starts, ends, firsts = pre_tokens(data, offsets)
     span_hash = SpanHasher(data)
     _, example, which = np.unique(span_hash(starts, ends), return_index=True, return_inverse=True)
-    counts = piece_counts(vocabulary, span_hash, starts[example], (ends - starts)[example])
+    start, length = starts[example], (ends - starts)[example]
+    counts, short = np.zeros(len(start), np.int64), length <= LONGEST
+    counts[short] = piece_counts(vocabulary, span_hash, start[short], length[short])
+    counts[~short] = [long_piece_count(vocabulary, span_hash, a, a + n) for a, n in zip(start[~short].tolist(), length[~short].tolist())]
     return np.diff(np.concatenate([[0], np.cumsum(counts[which])])[firsts]), np.diff(firsts)
 
 

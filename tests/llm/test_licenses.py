@@ -35,3 +35,10 @@ def test_notices_may_have_small_changes(spark):
     found = {r["doc_id"]: (r["labels"], r["n_base"]) for r in licenses.scan_licenses(docs).collect()}
     assert found == {1: ("mit", 0), 2: ("cc-by-nc", 0), 3: ("", 0), 4: ("bsd", 0)}
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_rows_keep_their_own_finds_whatever_their_ids(spark):
+    rows = [(None, "the MIT license"), (None, "nothing"), (5, "under the Apache License"), (5, "nothing"), (5, "nothing"), (None, None)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["base_labels"]) for r in found) == [
+        (0, 0, ""), (0, 1, ""), (0, 3, "mit"), (5, 1, ""), (5, 1, ""), (5, 4, "apache")]

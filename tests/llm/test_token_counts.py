@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 
 import numpy as np
@@ -22,12 +23,10 @@ def plain_count(text: str) -> int:
     cost = {p: round(1024 * math.log((r + 1) * total)) for r, p in enumerate(PIECES)}
     tokens = 0
     for part in re.findall(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", text.encode()):
-        for k in range(0, len(part), tc.LONGEST):
-            own = part[k : k + tc.LONGEST]
-            best = [(0, 0)]
-            for end in range(1, len(own) + 1):
-                best.append(min((best[a][0] + cost[own[a:end]], best[a][1] + 1) for a in range(end) if own[a:end] in cost))
-            tokens += best[-1][1]
+        best = [(0, 0)]
+        for end in range(1, len(part) + 1):
+            best.append(min((best[a][0] + cost[part[a:end]], best[a][1] + 1) for a in range(max(0, end - 6), end) if part[a:end] in cost))
+        tokens += best[-1][1]
     return tokens
 
 
@@ -40,6 +39,15 @@ def test_counts_match_a_plain_programme(texts):
     assert found == [plain_count(t) for t in texts]
 
 
+def test_long_runs_are_split_as_a_whole(monkeypatch):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(["banana", "an", "a", "é", "中文", "b"], k=rng.randint(30, 400))) for _ in range(40)]
+    for stretch in (1 << 16, 100):
+        monkeypatch.setattr(tc, "_STRETCH", stretch)
+        _, _, data, offsets = next(text_blocks(pa.array(texts)))
+        assert tc.block_counts(tc.Vocabulary(PIECES), data, offsets)[0].tolist() == [plain_count(t) for t in texts]
+
+
 def test_odd_rows(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = [(1, "the cat", 5), (1, "the cat", 5), (2, None, None), (3, "", 0), (4, "x" * 100_000, 1)]
