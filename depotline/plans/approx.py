@@ -2,9 +2,9 @@
 
 Distinct counts use mergeable HLL sketches (``hll_sketch_agg``): a sketch is a
 few kilobytes whatever the group size, partial sketches merge map-side, and
-stored per-day sketches can be unioned later for any date range. For small
-groups the sketch keeps exact coupons, so counts of a hundred or fewer
-distinct values come back exact.
+stored per-day sketches can be unioned later for any date range. A sketch can
+be off by one even for few values, so groups that it puts near
+``EXACT_UP_TO`` or below are counted again, exactly; they hold few values.
 """
 
 from __future__ import annotations
@@ -19,18 +19,27 @@ from depotline.sources.tables import read_table
 
 # log2 of the sketch's register count: relative standard error about 0.8%.
 SKETCH_LG_K = 14
+# Groups with so few distinct values get their exact number.
+EXACT_UP_TO = 100
 # Rank accuracy of percentile_approx: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 
 
-def distinct_estimate(c: str) -> F.Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), SKETCH_LG_K)).cast("double")
+def with_distinct_estimate(df: DataFrame, group: list[str], value: str, name: str, *aggs: F.Column) -> DataFrame:
+    """Per ``group``: ``aggs``, and the number of distinct ``value`` as ``name``, exact up to ``EXACT_UP_TO``."""
+    estimated = df.groupBy(*group).agg(
+        *aggs, F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), SKETCH_LG_K)).cast("double").alias(name))
+    small = estimated.where(F.col(name) <= 1.1 * EXACT_UP_TO).select(*[F.col(c).alias(f"_{c}") for c in group])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]
+    counted = df.select(*group, value).distinct().join(small, same, "left_semi").groupBy(*[F.col(c).alias(f"_{c}") for c in group]).agg(
+        F.count(value).cast("double").alias("_exact"))
+    return estimated.join(counted, same, "left").withColumn(name, F.coalesce("_exact", name)).select(*estimated.columns)
 
 
 def approx_customers_per_market_of(lines: DataFrame) -> DataFrame:
     """Estimated distinct customers per market and month of order date."""
-    return lines.groupBy("market", month_start("order_date").alias("month")).agg(
-        distinct_estimate("customer_id").alias("customers_estimate"))
+    dated = lines.select("market", month_start("order_date").alias("month"), "customer_id")
+    return with_distinct_estimate(dated, ["market", "month"], "customer_id", "customers_estimate")
 
 
 def approx_customers_per_market(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,9 +61,10 @@ def approx_shipping_day_quantiles(spark: SparkSession, source_dir: str) -> DataF
 
 def approx_daily_visitors_of(views: DataFrame) -> DataFrame:
     """Exact views and estimated distinct visitors per product and UTC day."""
-    return views.where(F.col("product_name").isNotNull()).groupBy(
-        "product_name", utc_date("event_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("views"), distinct_estimate("visitor_ip").alias("visitors_estimate"))
+    named = views.where(F.col("product_name").isNotNull()).select("product_name", utc_date("event_time").alias("day"), "visitor_ip")
+    return with_distinct_estimate(
+        named, ["product_name", "day"], "visitor_ip", "visitors_estimate", F.count(F.lit(1)).alias("views")
+    ).select("product_name", "day", "views", "visitors_estimate")
 
 
 def approx_daily_visitors(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def _empty_partitions(spark: SparkSession, path: str, days: list[dt.date], row_s
         empty.write.mode("overwrite").parquet(os.path.join(path, f"{PARTITION}={day.isoformat()}"))
 
 
-def _rewrite_partitions(spark: SparkSession, rows: DataFrame, table_path: str, staging_root: str,
+def rewrite_partitions(spark: SparkSession, rows: DataFrame, table_path: str, staging_root: str,
                         touched: DataFrame) -> None:
     """Stage ``rows``, then replace exactly the ``touched`` partitions of the table with them.
 
@@ -71,6 +71,28 @@ def _rewrite_partitions(spark: SparkSession, rows: DataFrame, table_path: str, s
 
 # ---------------------------------------------------------------- incremental merge
 
+def merge_lines(spark: SparkSession, lines: DataFrame, silver_path: str, root: str) -> DataFrame:
+    """Merge clean ``lines``, one row per line, into the table at ``silver_path``; the order dates rewritten.
+
+    A new row replaces the stored row of its line when its landed_at is later or equal.
+    """
+    new = staged(spark, lines, root)
+    stored = _try_read(spark, silver_path, new.schema)
+    if stored is None:
+        write_partitioned(new, silver_path, PARTITION)
+        return new.select(PARTITION).distinct()
+    stored = stored.select(*new.columns)
+    old_days = stored.join(new.select(*schema.LINE_KEY), _key_match(stored, new)).select(stored[PARTITION])
+    touched = staged(spark, old_days.union(new.select(PARTITION)).distinct(), root)
+    kept = stored.join(touched, PARTITION, "left_semi")
+    both = kept.withColumn("_newer", F.lit(0)).unionByName(new.withColumn("_newer", F.lit(1)))
+    order = [F.col("landed_at").desc_nulls_last(), F.col("_newer").desc()] + latest_first(new)[1:]
+    w = Window.partitionBy(*schema.LINE_KEY).orderBy(*order)
+    merged = both.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "_newer")
+    rewrite_partitions(spark, merged, silver_path, root, touched)
+    return touched
+
+
 def merge_landed_files(spark: SparkSession, raw: DataFrame, silver_path: str, log_path: str,
                        upto: dt.datetime | None = None, run_ts=None) -> int:
     """Clean files landed up to ``upto`` and not yet processed, and merge them into silver.
@@ -90,20 +112,7 @@ def merge_landed_files(spark: SparkSession, raw: DataFrame, silver_path: str, lo
     if not count:
         return 0
     new_raw = raw.join(files, "landing_file", "left_semi").select(*raw.columns)
-    new = staged(spark, silver_lines(bronze_lines(new_raw, run_ts), run_ts), root)
-    stored = _try_read(spark, silver_path, new.schema)
-    if stored is None:
-        write_partitioned(new, silver_path, PARTITION)
-    else:
-        stored = stored.select(*new.columns)
-        old_days = stored.join(new.select(*schema.LINE_KEY), _key_match(stored, new)).select(stored[PARTITION])
-        touched = old_days.union(new.select(PARTITION)).distinct()
-        kept = stored.join(touched, PARTITION, "left_semi")
-        both = kept.withColumn("_newer", F.lit(0)).unionByName(new.withColumn("_newer", F.lit(1)))
-        order = [F.col("landed_at").desc_nulls_last(), F.col("_newer").desc()] + latest_first(new)[1:]
-        w = Window.partitionBy(*schema.LINE_KEY).orderBy(*order)
-        merged = both.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "_newer")
-        _rewrite_partitions(spark, merged, silver_path, root, touched)
+    merge_lines(spark, silver_lines(bronze_lines(new_raw, run_ts), run_ts), silver_path, root)
     files.withColumn("processed_at", F.current_timestamp()).write.mode("append").parquet(log_path)
     return count
 
@@ -183,7 +192,7 @@ def upsert_status_updates(spark: SparkSession, silver_path: str, updates: DataFr
     # Both are read off the stored table, so they are written before it changes.
     absent.write.mode("overwrite").parquet(os.path.join(root, "unmatched_updates"))
     news.select(*updates.columns).write.mode("append").parquet(applied_path)
-    _rewrite_partitions(spark, rows, silver_path, root, touched)
+    rewrite_partitions(spark, rows, silver_path, root, touched)
 
 
 def order_status_upsert(spark: SparkSession, source_dir: str, work_root: str | None = None,
@@ -221,7 +230,7 @@ def backfill_silver(spark: SparkSession, raw: DataFrame, silver_path: str, start
     touched = rows.select(PARTITION).distinct()
     if stored is not None:
         touched = touched.union(stored.where(F.col(PARTITION).between(start, end)).select(PARTITION)).distinct()
-    _rewrite_partitions(spark, rows, silver_path, staging_root, touched)
+    rewrite_partitions(spark, rows, silver_path, staging_root, touched)
     return rows
 
 

@@ -225,6 +225,12 @@ def test_segments_assign_each_customer_to_its_nearest_centre(spark):
     assert list(spend.sort_values(ascending=False).index) == list(range(1, models.SEGMENTS + 1))
 
 
+def test_small_distinct_counts_are_exact(spark):
+    values = spark.range(2_000_000).selectExpr("nullif(id % 20000, 0) as g", "id as v")
+    counts = approx.with_distinct_estimate(values, ["g"], "v", "n")
+    assert [tuple(r) for r in counts.groupBy("n").count().collect()] == [(100.0, 20_000)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_distinct_estimates_within_bounds(spark, folder):
     views = spark.read.parquet(os.path.join(data_dir(folder), "product_views.parquet"))
