@@ -34,7 +34,7 @@ def test_marts_and_untouched_files_stay_and_a_second_run_does_nothing(spark, wor
     layers.write_silver(bronze, silver_path, RUN_TS)
     before = _files(silver_path)
     figures = [rows_of(build(spark.read.parquet(silver_path)).collect()) for build in marts.MART_BUILDERS.values()]
-    customers = erasure.inactive_customers(bronze).limit(3).persist()
+    customers = erasure.inactive_customers(bronze, 60).orderBy("customer").limit(3).persist()
     touched = erasure.erase_customers(spark, silver_path, customers, work_root)
     after = _files(silver_path)
     assert 0 < touched < len(before)
