@@ -5,8 +5,9 @@ fingerprint keeps the smallest value over the shingles. Two texts agree in any
 one place with the probability of their Jaccard similarity, so the share of
 places that agree estimates it.
 
-Near duplicates are searched by bands: texts that agree in all places of one band
-meet in a Spark join, and the similarity of their shingle sets is then verified.
+Near duplicates are searched by bands: texts that agree in all places of a band
+meet in a Spark join, and the similarity of the shingle sets of those that share
+at least two bands is then verified. Texts are compressed before they are shuffled.
 """
 
 from __future__ import annotations
@@ -16,18 +17,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType
 
 from depotline.llm.components import components
+from depotline.llm.stored import stored
 from depotline.llm.words import BLOCK_BYTES, SpanHasher, shingle_hashes, text_blocks, word_spans
 from depotline.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 PLACES = 128
-#: Bands of five places: a pair with similarity 0.8 agrees in at least one of 25 bands with probability 0.9999.
+#: Bands of five places, and how many of the 25 a pair must share to be compared. With similarity 0.8 it does so with
+#: probability 0.9993, with similarity 0.3 with 0.002.
 BAND_PLACES = 5
+SHARED_BANDS = 2
 SIMILARITY = 0.8
 #: Different leaders that a group of texts sharing all bands is compared with.
 LEADERS = 3
@@ -65,12 +71,23 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a == b).mean(axis=1)
 
 
-def in_ranges(docs: DataFrame, ranges: int) -> DataFrame:
+@F.arrow_udf(BinaryType())
+def _packed(texts: pa.Array) -> pa.Array:
+    pack = zstandard.ZstdCompressor().compress
+    return pa.array([pack((t.as_py() or "").encode()) for t in texts], pa.binary())
+
+
+def _unpack(packed: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(packed)
+
+
+def in_ranges(docs: DataFrame, ranges: int, classes: DataFrame | None = None) -> DataFrame:
     """Whole documents dealt to ranges of doc_id and sorted within, each with the first document of the next range.
 
-    Columns: doc_id, text, guest. The range after the last is the first. Range
+    Columns: doc_id, packed (the compressed text), guest, digest, class_id. The range after the last is the first. Range
     limits are ids of documents, so each range begins with a known one, and only
-    the limits reach the driver.
+    the limits reach the driver. The rows of ``classes`` (doc_id, digest, class_id) come first in
+    the range of their document; they have no text, and documents have no digest.
     """
     key = F.coalesce("doc_id", F.lit(-(1 << 63)))
     shares = [k / ranges for k in range(ranges)]
@@ -85,11 +102,14 @@ def in_ranges(docs: DataFrame, ranges: int) -> DataFrame:
         home = np.maximum(np.searchsorted(limits, ids, side="right") - 1, 0)
         return pa.array([[h, (h - 1) % n] if limits[h] == i else [h] for h, i in zip(home.tolist(), ids.tolist())], pa.list_(pa.int32()))
 
-    dealt = docs.select("doc_id", "text", key.alias("key")).select("doc_id", "text", "key", F.posexplode(places("key")).alias("guest", "range"))
-    return (
-        dealt.repartitionById(n, F.col("range")).sortWithinPartitions("guest", "key", F.xxhash64("text"))
-        .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "guest")
-    )
+    # Compressing and dealing stand in one select, so that one Python worker does both.
+    rows = docs.select("doc_id", _packed("text").alias("packed"), F.lit(None).cast("binary").alias("digest"), F.lit(None).cast("bigint").alias("class_id"),
+                       key.alias("key"), places(key).alias("places"))
+    if classes is not None:
+        rows = rows.union(classes.select("doc_id", F.lit(None), "digest", "class_id", key, places(key)))
+    dealt = rows.select("*", F.posexplode("places").alias("guest", "range")).repartitionById(n, F.col("range"))
+    dealt = dealt.sortWithinPartitions(F.col("digest").isNull(), "guest", "key", F.xxhash64("packed"))
+    return dealt.select("doc_id", "packed", "guest", "digest", "class_id")
 
 
 def edited(text: str, next_text: str) -> str:
@@ -98,26 +118,32 @@ def edited(text: str, next_text: str) -> str:
     return text[: len(text) - n] + next_text[:n]
 
 
-def fingerprint_documents(docs: DataFrame, ranges: int | None = None) -> DataFrame:
+def fingerprint_documents(docs: DataFrame, ranges: int | None = None, classes: DataFrame | None = None) -> DataFrame:
     """Fingerprints of each document and of its text with the last quarter replaced by the start of the next document's.
 
-    Columns: doc_id, n_chars, text_sha256, edited_sha256, fingerprint, edited_fingerprint,
+    Columns: doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited and near_next, the likeness to the edited text and to the next
-    document. The next document is that with the next higher doc_id; after the
+    document, and class_id, taken from ``classes`` (see ``document_classes``) or null. The next document is that with the next higher doc_id; after the
     last comes the first. Repeated rows follow each other. Null texts are empty,
     and a null doc_id comes first. Texts are shuffled once.
     """
-    schema = ("doc_id bigint, n_chars bigint, text_sha256 string, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-              "near_edited double, near_next double")
+    schema = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+              "near_edited double, near_next double, class_id bigint")
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-        """Consecutive documents of a range, about a block of text at a time; each part begins with the last of the one before."""
+    def parts(batches: Iterator[pa.RecordBatch], known: dict[bytes, int]) -> Iterator[list[tuple]]:
+        """Consecutive documents of a range, about a block of text at a time; each part begins with the last of the one before.
+
+        The classes of the range's texts, which come before them, are added to ``known``.
+        """
         part, size = [], 0
         for batch in batches:
-            for row in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            named = batch.filter(pc.is_valid(batch["digest"]))
+            known.update(zip(named["digest"].to_pylist(), named["class_id"].to_pylist()))
+            batch = batch.filter(pc.is_null(batch["digest"]))
+            for doc_id, packed, guest in zip(batch["doc_id"].to_pylist(), batch["packed"], batch["guest"].to_pylist()):
                 if part and part[-1][2]:
                     break  # more rows with the id of the first guest
-                part.append((row[0], row[1].as_py(), row[2]))
+                part.append((doc_id, _unpack(packed.as_py()).decode(), guest))
                 size += len(part[-1][1])
                 if size > BLOCK_BYTES and len(part) > 1:
                     yield part
@@ -126,20 +152,22 @@ def fingerprint_documents(docs: DataFrame, ranges: int | None = None) -> DataFra
             yield part
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches):
+        known = {}
+        for part in parts(batches, known):
             texts = [text for _, text, _ in part]
             changed = [edited(a, b) for a, b in zip(texts, texts[1:])]
             own, other = signatures(pa.array(texts, pa.string())), signatures(pa.array(changed, pa.string()))
             columns = [
                 [i for i, _, _ in part[:-1]], [len(t) for t in texts[:-1]],
-                *([hashlib.sha256(t.encode()).hexdigest() for t in some] for some in (texts[:-1], changed)), _hex(own[:-1]), _hex(other),
+                [hashlib.sha256(t.encode()).hexdigest() for t in changed], _hex(own[:-1]), _hex(other),
                 likeness(own[:-1], other), likeness(own[:-1], own[1:]),
+                [known.get(hashlib.sha256(t.encode()).digest()) for t in texts[:-1]],
             ]
-            kinds = [pa.int64(), pa.int64(), *[pa.string()] * 4, pa.float64(), pa.float64()]
+            kinds = [pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[x.split()[0] for x in schema.split(", ")])
 
     ranges = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return in_ranges(docs, ranges).mapInArrow(compare, schema)
+    return in_ranges(docs, ranges, classes).mapInArrow(compare, schema)
 
 
 @F.arrow_udf(ArrayType(LongType()))
@@ -153,72 +181,87 @@ def _bands(texts: pa.Array) -> pa.Array:
     return pa.array(list(keys * 64 + np.arange(n)), pa.list_(pa.int64()))
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _shingle_set(texts: pa.Array) -> pa.Array:
-    rows = []
-    for _, _, data, offsets in text_blocks(texts):
-        hashes, before = block_shingles(data, offsets)
-        rows += [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(before, before[1:])]
-    return pa.array(rows, pa.list_(pa.int64()))
+def _shingle_sets(packed: pa.Array, at_once: int = 256) -> Iterator[np.ndarray]:
+    """The different shingles of each compressed text; only some texts are unpacked at a time."""
+    for k in range(0, len(packed), at_once):
+        texts = pa.array([_unpack(p.as_py()) for p in packed[k : k + at_once]], pa.large_string())
+        for _, _, data, offsets in text_blocks(texts):
+            hashes, before = block_shingles(data, offsets)
+            yield from (np.unique(hashes[a:b]) for a, b in zip(before, before[1:]))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose shingle sets, listed in ``sets`` (node, own), are at least that similar."""
-    sizes = sets.select("node", F.size("own"))
-    near = pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-    # No pair is more similar than its sizes are, so most sets of the others need not travel.
-    near = near.where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= similarity)
-    both = near.join(sets.toDF("a", "own_a"), "a").join(sets.toDF("b", "own_b"), "b")
-    common = F.size(F.array_intersect("own_a", "own_b"))
-    return both.where(common / (F.col("size_a") + F.col("size_b") - common) >= similarity).select("a", "b")
+@F.arrow_udf(DoubleType())
+def _similarity(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Jaccard similarity of the shingle sets of two compressed texts."""
+    found = []
+    for x, y in zip(_shingle_sets(a), _shingle_sets(b)):
+        common = len(np.intersect1d(x, y, assume_unique=True))
+        found.append(common / max(1, len(x) + len(y) - common))
+    return pa.array(found, pa.float64())
+
+
+def _similar(met: DataFrame, own: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) that ``met`` lists for at least two bands and whose texts, listed in ``own`` (node, packed), are that similar."""
+    pairs = met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count_distinct("band").alias("bands"))
+    both = pairs.where(F.col("bands") >= SHARED_BANDS).select("a", "b").join(own.toDF("a", "own_a"), "a").join(own.toDF("b", "own_b"), "b")
+    return both.where(_similarity("own_a", "own_b") >= similarity).select("a", "b")
+
+
+def _with_digest(docs: DataFrame) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
 
 
 def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """text_sha256 and class_id of each different text; class_id is the smallest doc_id reachable over near-duplicate links.
+    """digest (SHA-256) and class_id of each different text; class_id is the smallest doc_id reachable over near-duplicate links.
 
-    Texts that agree in a band are linked if they share at least ``similarity``
+    Texts that agree in two bands are linked if they share at least ``similarity``
     of their shingles. First each text is compared with one leader of every band,
     which joins large groups of near copies in a linear number of comparisons.
-    Then texts that still are in different classes but share a band are compared,
+    Then texts that still are in different classes but share bands are compared,
     so no link between classes is missed.
 
     Equal texts are one class, null counts as empty, and texts without words are
     near nothing else. A null doc_id never names a class; a class of such rows alone has none.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.sha2("text", 256))
+    docs = _with_digest(docs)
     bands = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), _bands("text"))
-    marked = docs.select("doc_id", "digest", bands.alias("bands")).checkpoint()
-    texts = marked.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
-    texts = texts.withColumn("node", F.monotonically_increasing_id()).checkpoint()  # stored, so that the numbers stay
+    texts = docs.select("doc_id", "digest", bands.alias("bands")).groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
+    texts = stored(texts.withColumn("node", F.monotonically_increasing_id()))  # stored, so that the numbers stay
 
     keys = texts.select("node", F.explode("bands").alias("band"))
     turn = F.xxhash64("node", F.pmod("band", F.lit(LEADERS)))
     leaders = keys.groupBy("band").agg(F.min_by("node", turn).alias("leader"), F.count(F.lit(1)).alias("texts"))
-    met = keys.join(leaders.where("texts > 1"), "band").select("band", "node", "leader").checkpoint()
-    wanted = texts.join(met.select("node").distinct(), "node").select("node", "first_id", F.col("digest").alias("of"))
-    own = docs.join(wanted, (F.col("digest") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
-    sets = own.select("node", _shingle_set("text").alias("own")).dropDuplicates(["node"]).checkpoint()
-
-    pairs = met.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-    links = _similar(pairs, sets, similarity).checkpoint()
+    met = stored(keys.join(leaders.where("texts > 1"), "band").select("band", "node", "leader"))
+    often = met.groupBy("node").count().where(F.col("count") >= SHARED_BANDS)
+    wanted = texts.join(often, "node").select("node", "first_id", F.col("digest").alias("of"))
+    packed = docs.select("doc_id", "digest", _packed("text").alias("packed"))
+    own = packed.join(wanted, (F.col("digest") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
+    own = stored(own.select("node", "packed").dropDuplicates(["node"]))
+
+    links = stored(_similar(met.where("node != leader").select("band", F.col("node").alias("a"), F.col("leader").alias("b")), own, similarity))
     placed = met.join(components(links), "node", "left").select("band", "node", F.coalesce("component", "node").alias("class"))
     split = placed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
-    placed = placed.join(split.select("band"), "band", "left_semi").checkpoint()
+    placed = stored(placed.join(split.select("band"), "band", "left_semi"))
     pairs = placed.toDF("band", "a", "class_a").join(placed.toDF("band", "b", "class_b"), "band").where("class_a < class_b")
-    links = links.union(_similar(pairs.select("a", "b").distinct(), sets, similarity))
+    links = links.union(_similar(pairs, own, similarity))
 
     classes = texts.join(components(links), "node", "left").select("digest", "first_id", F.coalesce("component", "node").alias("class"))
     names = classes.groupBy("class").agg(F.min("first_id").alias("class_id"))
-    return classes.join(names, "class").select(F.col("digest").alias("text_sha256"), "class_id")
+    return classes.join(names, "class").select("digest", "class_id")
+
+
+def document_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """doc_id, digest of the text and class_id of each row, as ``text_classes`` finds them."""
+    return _with_digest(docs).select("doc_id", "digest").join(text_classes(docs, similarity), "digest").select("doc_id", "digest", "class_id")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id and class_id of each row, as ``text_classes`` finds them."""
-    own = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return own.join(text_classes(docs, similarity), "text_sha256").select("doc_id", "class_id")
+    return document_classes(docs, similarity).drop("digest")
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprints of every text of the ``documents`` table, compared with an edited text and the next document, and its class of near duplicates."""
     docs = read_table(spark, source_dir, "documents")
-    return fingerprint_documents(docs).join(text_classes(docs), "text_sha256").drop("text_sha256")
+    return fingerprint_documents(docs, classes=stored(document_classes(docs)))
