@@ -51,8 +51,11 @@ class SortedIntegers:
         high = word * 64 + inside - at
         return (high.astype(np.uint64) << np.uint64(self.low_bits)) | self._lows(at)
 
-    def find(self, values: np.ndarray, step: int = 1 << 17) -> np.ndarray:
-        """Place of each value, or -1: successor search among the values that share its upper part."""
+    def find(self, values: np.ndarray, between: tuple[np.ndarray, np.ndarray] | None = None, step: int = 1 << 17) -> np.ndarray:
+        """Place of each value, or -1: successor search among the values that share its upper part.
+
+        ``between`` limits the search for each value to the places from a first one up to, but not including, a last one.
+        """
         found = np.full(len(values), -1, np.int64)
         for k in range(0, len(values) if self.n else 0, step):
             part = values[k : k + step]
@@ -60,6 +63,8 @@ class SortedIntegers:
             inside = np.flatnonzero(high <= self.highest)
             part, high = part[inside], high[inside]
             at, end = self._group_start(high), self._group_start(high + 1)
+            if between:
+                at, end = np.maximum(at, between[0][k + inside]), np.minimum(end, between[1][k + inside])
             low = part & np.uint64((1 << self.low_bits) - 1)
             while len(inside):  # halve what is left of each group
                 some = at < end

@@ -12,8 +12,9 @@ the probabilities add up to one.
 Everything stays spread over the cluster. Text goes as blocks of word hashes to the
 shard of the predicted word, and a Spark join brings each shard the totals c(v) of
 the words that come before its own. A shard holds the trie of its words: sorted
-words, and one sorted list of all pairs of a word and a context, both in
-Elias-Fano form, with smoothed probabilities in 16 bits. The few words that fill
+words, for each a pointer to where its contexts begin, and the contexts. All three
+levels only grow, so they are kept in Elias-Fano form, with smoothed probabilities
+in 16 bits. A context is sought only between two pointers of its word. The few words that fill
 much of the text are dealt by word and context instead, and every shard knows
 their counts, so none gets all of a common word. A shard answers for all
 documents at once, and only sums per document come back. No model is ever put
@@ -32,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.llm.elias_fano import SortedIntegers
+from depotline.llm.stored import stored
 from depotline.llm.words import SpanHasher, lower_ascii, mix, text_blocks, word_spans
 from depotline.sources.tables import read_table
 
@@ -42,6 +44,10 @@ STEPS = 4096
 _TEXT_END = np.uint64(0x5EED)
 #: A word with more than this share of what a shard gets on average is spread over all shards.
 _COMMON = 0.25
+#: Training tokens that a shard gets at most, on average.
+SHARD_TOKENS = 2_500_000
+#: Blocks of text that go into one message to each shard. Longer messages repeat fewer words.
+MESSAGE_BLOCKS = 4
 
 
 def held_out(doc_id: int | None) -> bool:
@@ -62,6 +68,27 @@ def block_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return tokens, np.concatenate([tokens[-1:], tokens[:-1]]), rows
 
 
+def _narrow(values: np.ndarray) -> bytes:
+    """Small whole numbers as bytes, all as wide as the largest needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+
+
+def _numbers(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` numbers that ``_narrow`` wrote."""
+    return np.frombuffer(data, f"u{len(data) // n}" if n else np.uint8)
+
+
+def message_tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """First row, row after the last, and the tokens, contexts and rows (from 0) of several blocks together."""
+    start, found = 0, []
+    for first, last, data, offsets in text_blocks(texts):
+        tokens, contexts, rows = block_tokens(data, offsets)
+        found.append((tokens, contexts, (rows + (first - start)).astype(np.uint32)))
+        if len(found) == MESSAGE_BLOCKS or last == len(texts):
+            yield start, last, *(np.concatenate(x) for x in zip(*found))
+            start, found = last, []
+
+
 class Trie:
     """Words of one shard, the contexts that each followed, and their smoothed probabilities."""
 
@@ -71,23 +98,31 @@ class Trie:
         spread = np.array(sorted(common), np.uint64)
         words, which, self.counts = np.unique(np.concatenate([tokens, spread]), return_inverse=True, return_counts=True)
         self.counts[np.searchsorted(words, spread)] = [common[int(w)] for w in spread]
-        pairs, seen = np.unique(which[: len(tokens)].astype(np.uint64) * self.n_contexts + contexts.astype(np.uint64), return_counts=True)
+        pairs, seen = np.unique(which[: len(tokens)].astype(np.uint64) * self.n_contexts + contexts, return_counts=True)
         owner, context = np.divmod(pairs, self.n_contexts)
-        self.words, self.pairs = SortedIntegers(words), SortedIntegers(pairs)
+        self.words = SortedIntegers(words)
+        self.pointers = SortedIntegers(np.searchsorted(owner, np.arange(len(words) + 1, dtype=np.uint64)).astype(np.uint64))
+        self.contexts = SortedIntegers(pairs)  # those of each word are raised above those of the word before
         share = self.counts / (n + once)
         after = BIGRAM_SHARE * seen / context_totals[context.astype(np.int64)]
         self.alone = np.round(-STEPS * np.log10(share)).astype(np.uint16)
         self.after = np.round(-STEPS * np.log10(after + (1 - BIGRAM_SHARE) * share[owner.astype(np.int64)])).astype(np.uint16)
 
-    def look_up(self, tokens: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Training count of each token (0 if unknown), log10 share of the word, and log10 probability after its context or nan."""
-        word = self.words.find(tokens)
-        known = np.flatnonzero(word >= 0)
-        counts, alone, after = np.zeros(len(tokens)), np.zeros(len(tokens)), np.full(len(tokens), np.nan)
+    def look_up(self, words: np.ndarray, uses: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Training count (0 if unknown), log10 share of the word, and log10 probability after its context or nan, of each token.
+
+        Tokens are given as different words, the number of uses of each, and the context of each use.
+        """
+        word = self.words.find(words)
+        known = word >= 0
+        counts, alone = np.zeros(len(words)), np.zeros(len(words))
         counts[known], alone[known] = self.counts[word[known]], self.alone[word[known]] / -STEPS
-        pair = self.pairs.find(word[known].astype(np.uint64) * self.n_contexts + contexts[known].astype(np.uint64))
-        after[known[pair >= 0]] = self.after[pair[pair >= 0]] / -STEPS
-        return counts, alone, after
+        first, last = np.zeros((2, len(words)), np.int64)
+        first[known], last[known] = self.pointers[word[known]], self.pointers[word[known] + 1]
+        raised = np.where(known, word, 0).astype(np.uint64) * self.n_contexts
+        place = self.contexts.find(np.repeat(raised, uses) + contexts, (np.repeat(first, uses), np.repeat(last, uses)))
+        after = np.where(place >= 0, self.after[place] / -STEPS if len(self.after) else np.nan, np.nan)
+        return np.repeat(counts, uses), np.repeat(alone, uses), after
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -105,11 +140,15 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def corpus_counts(counts: DataFrame, shards: int) -> tuple[int, int, int, dict[int, int]]:
-    """Number of training tokens, of different ones, of those seen once, and the common words with their counts."""
+def corpus_counts(counts: DataFrame, shards: int | None) -> tuple[int, int, int, int, dict[int, int]]:
+    """Number of shards, of training tokens, of different ones, of those seen once, and the common words with their counts.
+
+    Unless ``shards`` is given, there are as many as shuffle partitions, or more if a shard would get too many tokens.
+    """
     n, words, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
+    shards = shards or max(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n // SHARD_TOKENS))
     top = counts.where(F.col("n") > _COMMON * n / shards).collect()  # at most shards / _COMMON words
-    return n, words, once, {r["word"] % (1 << 64): r["n"] for r in top}
+    return shards, n, words, once, {r["word"] % (1 << 64): r["n"] for r in top}
 
 
 def score_documents(docs: DataFrame, shards: int | None = None) -> DataFrame:
@@ -119,22 +158,21 @@ def score_documents(docs: DataFrame, shards: int | None = None) -> DataFrame:
     to their counts, score that under the model. A null or empty text is its end
     token alone. Repeated rows count and are scored as often as they come.
     """
-    shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    word_totals = word_counts(docs).checkpoint()
-    n, words, once, common = corpus_counts(word_totals, shards)
+    word_totals = stored(word_counts(docs))
+    shards, n, words, once, common = corpus_counts(word_totals, shards)
     spread = np.array(sorted(common), np.uint64)
     once = max(once, 1)
     unknown = np.log10(once / (n + once))
     base_all = np.log10(n + BASE_PRIOR * (words + 1))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block of text as one message to each shard, tokens sorted by word; one of them carries the document ids."""
+        """Each few blocks of text as one message to each shard, tokens sorted by word; one of them carries the ids and lengths of the documents."""
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            for first, last, data, offsets in text_blocks(batch.column(1), 4 << 20):
-                tokens, contexts, rows = block_tokens(data, offsets)
+            for first, last, tokens, contexts, rows in message_tokens(batch.column(1)):
                 training = np.packbits([not held_out(i) for i in ids[first:last]]).tobytes()
+                lengths = np.bincount(rows, minlength=last - first)
                 dealt = np.where(np.isin(tokens, spread), mix(tokens + mix(contexts)), tokens)
                 shard = (dealt >> np.uint64(20)) % np.uint64(shards)
                 order = np.lexsort((tokens, shard))
@@ -145,15 +183,15 @@ def score_documents(docs: DataFrame, shards: int | None = None) -> DataFrame:
                     if a < b or about:
                         own, uses = np.unique(tokens[a:b], return_counts=True)
                         before, places = np.unique(contexts[a:b], return_inverse=True)
-                        parts = (own, uses.astype(np.uint32), before, places.astype(np.uint32), rows[a:b].astype(np.uint32))
-                        sent.append((s, number, *(x.tobytes() for x in parts), training, ids[first:last] if about else None))
+                        parts = (own.tobytes(), _narrow(uses), before.tobytes(), _narrow(places), _narrow(rows[a:b]))
+                        sent.append((s, number, *parts, training, *((ids[first:last], lengths.tolist()) if about else (None, None))))
                     if len(sent) == 16 or s == shards - 1 and sent:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*sent), (pa.int32(), pa.int64(), *[pa.binary()] * 6, pa.list_(pa.int64())))], names=names)
+                        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*sent), (pa.int32(), pa.int64(), *[pa.binary()] * 6, *[pa.list_(pa.int64())] * 2))], names=names)
                         sent = []
                 number += 1
 
-    names = ["shard", "block", "words", "uses", "before", "contexts", "rows", "training", "ids"]
-    message = "shard int, block bigint, words binary, uses binary, before binary, contexts binary, rows binary, training binary, ids array<bigint>"
+    names = ["shard", "block", "words", "uses", "before", "contexts", "rows", "training", "ids", "lengths"]
+    message = "shard int, block bigint, words binary, uses binary, before binary, contexts binary, rows binary, training binary, ids array<bigint>, lengths array<bigint>"
 
     def preceding(table: pa.Table) -> pa.Table:
         """The different words that come before the words of a shard."""
@@ -170,45 +208,47 @@ def score_documents(docs: DataFrame, shards: int | None = None) -> DataFrame:
         preceded, totals = np.append(preceded[order], np.uint64(0)), np.append(known["n"].to_numpy()[order], 0)
         blocks = []
         for m in table.select(names[2:7]).to_pylist():
-            tokens = np.repeat(np.frombuffer(m["words"], np.uint64), np.frombuffer(m["uses"], np.uint32))
-            before = np.frombuffer(m["before"], np.uint64)
-            places = np.searchsorted(preceded[:-1], before)
+            words_of, before = np.frombuffer(m["words"], np.uint64), np.frombuffer(m["before"], np.uint64)
+            uses = _numbers(m["uses"], len(words_of))
+            n_uses = int(uses.sum(dtype=np.int64))
+            places = np.searchsorted(preceded[:-1], before).astype(np.uint32)
             places[preceded[places] != before] = len(totals) - 1
-            blocks.append((tokens, places[np.frombuffer(m["contexts"], np.uint32)], np.frombuffer(m["rows"], np.uint32)))
-        learn = [np.unpackbits(np.frombuffer(t, np.uint8))[rows].astype(bool) for t, (_, _, rows) in zip(table["training"].to_pylist(), blocks)]
-        trie = Trie(np.concatenate([b[0][k] for b, k in zip(blocks, learn)]), np.concatenate([b[1][k] for b, k in zip(blocks, learn)]), totals, n, once, common)
+            blocks.append((words_of, uses, places[_numbers(m["contexts"], n_uses)], _numbers(m["rows"], n_uses)))
+        learn = [np.unpackbits(np.frombuffer(t, np.uint8))[rows].astype(bool) for t, (*_, rows) in zip(table["training"].to_pylist(), blocks)]
+        tokens = np.concatenate([np.repeat(own, uses)[k] for (own, uses, *_), k in zip(blocks, learn)])
+        trie = Trie(tokens, np.concatenate([b[2][k] for b, k in zip(blocks, learn)]), totals, n, once, common)
         sums = []
-        for tokens, contexts, rows in blocks:
-            counts, alone, after = trie.look_up(tokens, contexts)
+        for own, uses, contexts, rows in blocks:
+            counts, alone, after = trie.look_up(own, uses, contexts)
             less = np.where(totals[contexts] > 0, np.log10(1 - BIGRAM_SHARE), 0.0)
             log = np.where(np.isnan(after), np.where(counts > 0, alone, unknown) + less, after)
             some = np.unique(rows)
             at = np.searchsorted(some, rows)
             total = lambda x: np.bincount(at, x, len(some))
-            sums.append((some.tobytes(), total(np.log10(counts + BASE_PRIOR)).tobytes(), total(log).tobytes(),
-                         total(counts > 0).astype(np.uint32).tobytes(), np.bincount(at, minlength=len(some)).astype(np.uint32).tobytes()))
-        columns = [table["block"], *(pa.array(c, pa.binary()) for c in zip(*sums)), table["ids"]]
-        return pa.table(columns, names=["block", "rows", "base", "score", "known", "tokens", "ids"])
+            sums.append((_narrow(some), total(np.log10(counts + BASE_PRIOR)).tobytes(), total(log).astype(np.float32).tobytes(), _narrow(total(counts > 0))))
+        columns = [table["block"], *(pa.array(c, pa.binary()) for c in zip(*sums)), table["ids"], table["lengths"]]
+        return pa.table(columns, names=["block", "rows", "base", "score", "known", "ids", "lengths"])
 
     def gather(table: pa.Table) -> pa.Table:
         """Add up the answers of all shards for the documents of one block."""
-        ids = next(i for i in table["ids"].to_pylist() if i is not None)
-        base, score, known, tokens = np.zeros((4, len(ids)))
-        for m in table.select(["rows", "base", "score", "known", "tokens"]).to_pylist():
-            rows = np.frombuffer(m["rows"], np.uint32)
-            base[rows] += np.frombuffer(m["base"])
-            score[rows] += np.frombuffer(m["score"])
-            known[rows] += np.frombuffer(m["known"], np.uint32)
-            tokens[rows] += np.frombuffer(m["tokens"], np.uint32)
+        ids, tokens = (next(x for x in table[c].to_pylist() if x is not None) for c in ("ids", "lengths"))
+        tokens = np.array(tokens)
+        base, score, known = np.zeros((3, len(ids)))
+        for m in table.select(["rows", "base", "score", "known"]).to_pylist():
+            some = np.frombuffer(m["base"])
+            rows = _numbers(m["rows"], len(some))
+            base[rows] += some
+            score[rows] += np.frombuffer(m["score"], np.float32)
+            known[rows] += _numbers(m["known"], len(some))
         return pa.table({
-            "doc_id": pa.array(ids, pa.int64()), "held_out": [held_out(i) for i in ids], "n_tokens": tokens.astype(np.int64),
+            "doc_id": pa.array(ids, pa.int64()), "held_out": [held_out(i) for i in ids], "n_tokens": tokens,
             "n_known": known.astype(np.int64), "train_tokens": np.full(len(ids), n), "base_score": base - tokens * base_all, "score": score})
 
     sent = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(send, message)
     needed = sent.groupBy("shard").applyInArrow(preceding, "shard int, word bigint")
     totals = needed.join(word_totals, "word").select("shard", "word", "n")
     answers = sent.groupBy("shard").cogroup(totals.groupBy("shard")).applyInArrow(
-        answer, "block bigint, rows binary, base binary, score binary, known binary, tokens binary, ids array<bigint>")
+        answer, "block bigint, rows binary, base binary, score binary, known binary, ids array<bigint>, lengths array<bigint>")
     return answers.groupBy("block").applyInArrow(
         gather, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 

@@ -25,6 +25,21 @@ def test_sorted_integers(values, others):
     asked = np.concatenate([values, np.array(others, np.uint64)])
     places = {int(v): i for i, v in enumerate(values)}
     assert kept.find(asked).tolist() == [places.get(int(v), -1) for v in asked]
+    first = np.arange(len(asked)) % (len(values) + 1)
+    last = np.minimum(first + 5, len(values))
+    inside = [places[int(v)] if a <= places.get(int(v), -1) < b else -1 for v, a, b in zip(asked, first, last)]
+    assert kept.find(asked, (first, last)).tolist() == inside
+
+
+def test_trie_finds_the_contexts_of_each_word_alone():
+    rng = np.random.default_rng(4)
+    tokens, contexts = rng.integers(0, 50, 2000).astype(np.uint64) * 3, rng.integers(0, 90, 2000).astype(np.uint32)
+    trie = lm.Trie(tokens, contexts, np.full(100, 500), 2000, 1, {})
+    words, asked = np.arange(160, dtype=np.uint64), np.arange(100, dtype=np.uint32)
+    counts, _, after = trie.look_up(words, np.full(160, 100), np.tile(asked, 160))
+    seen = Counter(zip(tokens.tolist(), contexts.tolist()))
+    assert (~np.isnan(after)).tolist() == [(w, c) in seen for w in range(160) for c in range(100)]
+    assert counts[::100].tolist() == [(tokens == w).sum() for w in range(160)]
 
 
 def tokens_of(text):
