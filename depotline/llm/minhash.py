@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, Lo
 
 from depotline.llm.components import components
 from depotline.llm.stored import stored
-from depotline.llm.words import BLOCK_BYTES, SpanHasher, shingle_hashes, text_blocks, word_spans
+from depotline.llm.words import SpanHasher, shingle_hashes, text_blocks, word_spans
 from depotline.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -37,6 +37,8 @@ SHARED_BANDS = 2
 SIMILARITY = 0.8
 #: Different leaders that a group of texts sharing all bands is compared with.
 LEADERS = 3
+#: Text hashed at once. Hashing takes some 50 times as much memory, which Python workers keep.
+BLOCK_BYTES = 512 << 10
 
 _RANDOM = np.random.default_rng(20_240_601)
 _FACTORS = _RANDOM.integers(0, 1 << 31, PLACES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -52,7 +54,7 @@ def block_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 def signatures(texts: pa.Array) -> np.ndarray:
     """Fingerprint of each text: (text, place) of 16 bits. Texts without words all have the same."""
     found = np.full((len(texts), PLACES), 0xFFFFFFFF, np.uint32)
-    for first, last, data, offsets in text_blocks(texts):
+    for first, last, data, offsets in text_blocks(texts, BLOCK_BYTES):
         hashes, before = block_shingles(data, offsets)
         low = (hashes >> np.uint64(32)).astype(np.uint32)
         some = np.flatnonzero(np.diff(before))
@@ -185,7 +187,7 @@ def _shingle_sets(packed: pa.Array, at_once: int = 256) -> Iterator[np.ndarray]:
     """The different shingles of each compressed text; only some texts are unpacked at a time."""
     for k in range(0, len(packed), at_once):
         texts = pa.array([_unpack(p.as_py()) for p in packed[k : k + at_once]], pa.large_string())
-        for _, _, data, offsets in text_blocks(texts):
+        for _, _, data, offsets in text_blocks(texts, BLOCK_BYTES):
             hashes, before = block_shingles(data, offsets)
             yield from (np.unique(hashes[a:b]) for a, b in zip(before, before[1:]))
 
