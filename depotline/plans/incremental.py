@@ -43,12 +43,16 @@ def _try_read(spark: SparkSession, path: str, schema_like=None) -> DataFrame | N
     return read_if_present(spark, path, schema_like)
 
 
-def _empty_partitions(spark: SparkSession, path: str, days: list[dt.date], row_schema) -> None:
-    """Overwrite each listed day's partition with no rows, leaving it empty."""
+# Spark's folder name for rows without a value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _empty_partitions(spark: SparkSession, path: str, days: set[dt.date | None], row_schema) -> None:
+    """Overwrite each listed day's partition with no rows, leaving it empty; None is the rows without a date."""
     body = [f for f in row_schema.fields if f.name != PARTITION]
     empty = spark.createDataFrame([], schema=type(row_schema)(body))
     for day in days:
-        empty.write.mode("overwrite").parquet(os.path.join(path, f"{PARTITION}={day.isoformat()}"))
+        empty.write.mode("overwrite").parquet(os.path.join(path, f"{PARTITION}={day.isoformat() if day else _NO_VALUE}"))
 
 
 def rewrite_partitions(spark: SparkSession, rows: DataFrame, table_path: str, staging_root: str,
@@ -65,8 +69,7 @@ def rewrite_partitions(spark: SparkSession, rows: DataFrame, table_path: str, st
     fresh = staged(spark, rows, staging_root)
     staged_days = {r[PARTITION] for r in fresh.select(PARTITION).distinct().collect()}
     replace_partitions(fresh, table_path, PARTITION)
-    gone = sorted(d for d in touched_days - staged_days if d is not None)
-    _empty_partitions(spark, table_path, gone, rows.schema)
+    _empty_partitions(spark, table_path, touched_days - staged_days, rows.schema)
 
 
 # ---------------------------------------------------------------- incremental merge
