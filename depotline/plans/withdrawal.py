@@ -42,7 +42,8 @@ def withdraw_files(spark: SparkSession, lake: str, files: DataFrame, run_ts=None
     repeated and finds the same rows. It may then list a file twice.
     """
     bronze_path, silver_path, staging = (os.path.join(lake, n) for n in ("bronze", "silver", "staging"))
-    bronze, silver = spark.read.parquet(bronze_path), spark.read.parquet(silver_path)
+    # Without any dated row, the folders do not tell the partition column's type.
+    bronze, silver = (spark.read.parquet(p).withColumn(PARTITION, F.col(PARTITION).cast("date")) for p in (bronze_path, silver_path))
     named = broadcast_if_small(files.select(F.col("file_name").alias("_file")).distinct())
     withdrawn = F.col("source_file_name") == F.col("_file")
 
