@@ -38,7 +38,9 @@ SIMILARITY = 0.8
 #: Different leaders that a group of texts sharing all bands is compared with.
 LEADERS = 3
 #: Text hashed at once. Hashing takes some 50 times as much memory, which Python workers keep.
-BLOCK_BYTES = 512 << 10
+BLOCK_BYTES = 128 << 10
+#: Texts that a Python worker gets at once while classes are sought.
+BATCH_ROWS = 1000
 
 _RANDOM = np.random.default_rng(20_240_601)
 _FACTORS = _RANDOM.integers(0, 1 << 31, PLACES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -229,7 +231,7 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     docs = _with_digest(docs)
     bands = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), _bands("text"))
     texts = docs.select("doc_id", "digest", bands.alias("bands")).groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
-    texts = stored(texts.withColumn("node", F.monotonically_increasing_id()))  # stored, so that the numbers stay
+    texts = stored(texts.withColumn("node", F.monotonically_increasing_id()), BATCH_ROWS)  # stored, so that the numbers stay
 
     keys = texts.select("node", F.explode("bands").alias("band"))
     turn = F.xxhash64("node", F.pmod("band", F.lit(LEADERS)))
@@ -239,14 +241,14 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     wanted = texts.join(often, "node").select("node", "first_id", F.col("digest").alias("of"))
     packed = docs.select("doc_id", "digest", _packed("text").alias("packed"))
     own = packed.join(wanted, (F.col("digest") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
-    own = stored(own.select("node", "packed").dropDuplicates(["node"]))
+    own = stored(own.select("node", "packed").dropDuplicates(["node"]), BATCH_ROWS)
 
-    links = stored(_similar(met.where("node != leader").select("band", F.col("node").alias("a"), F.col("leader").alias("b")), own, similarity))
+    links = stored(_similar(met.where("node != leader").select("band", F.col("node").alias("a"), F.col("leader").alias("b")), own, similarity), BATCH_ROWS)
     placed = met.join(components(links), "node", "left").select("band", "node", F.coalesce("component", "node").alias("class"))
     split = placed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
     placed = stored(placed.join(split.select("band"), "band", "left_semi"))
     pairs = placed.toDF("band", "a", "class_a").join(placed.toDF("band", "b", "class_b"), "band").where("class_a < class_b")
-    links = links.union(_similar(pairs, own, similarity))
+    links = links.union(stored(_similar(pairs, own, similarity), BATCH_ROWS))
 
     classes = texts.join(components(links), "node", "left").select("digest", "first_id", F.coalesce("component", "node").alias("class"))
     names = classes.groupBy("class").agg(F.min("first_id").alias("class_id"))
