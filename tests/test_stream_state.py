@@ -65,3 +65,11 @@ def test_views_count_however_late_their_file_arrives(spark, work_root):
     got = {(r.hour_start.day, r.views, r.ok_views, r.visitors)
            for r in access_log.read_hourly_product_views(spark, work_root).collect()}
     assert got == {(2, 2, 1, 2), (1, 1, 1, 1)}
+
+
+def test_many_small_files_are_one_batch(spark, landing, work_root):
+    query = landed_lines.start_bronze_stream(
+        spark, landing, os.path.join(work_root, "bronze"), os.path.join(work_root, "checkpoint"))
+    query.awaitTermination()
+    assert [n for n in os.listdir(os.path.join(work_root, "checkpoint", "commits")) if n.isdigit()] == ["0"]
+    assert spark.read.parquet(os.path.join(work_root, "bronze")).count() == raw_lines(spark, data_dir("odd")).count()
