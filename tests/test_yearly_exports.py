@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotline.plans import layers, yearly_exports
-from depotline.sources.landed_csv import write_landed_csv
+from depotline.sources.landed_csv import CSV_OPTIONS, write_landed_csv
 from tests.conftest import assert_same_rows, data_dir, rows_of
 
 RUN_TS = "2026-01-01 00:00:00"
@@ -54,3 +54,10 @@ def test_two_columns_of_one_name_are_refused(spark, work_root):
         f.write("order_type,payment_type,order_date_raw\na,b,1/2/2016 0:00\n")
     with pytest.raises(ValueError, match="order_type"):
         yearly_exports.add_export(spark, path, "2016", os.path.join(work_root, "b"), RUN_TS)
+
+
+def test_large_exports_are_written_as_several_files(spark, tmp_path):
+    path = str(tmp_path / "export")
+    write_landed_csv(spark.range(0, 10, 1, 1), path, rows_per_file=4)
+    assert len([n for n in os.listdir(path) if n.startswith("part-")]) == 3
+    assert sorted(r.id for r in spark.read.schema("id long").options(**CSV_OPTIONS).csv(path).collect()) == list(range(10))
