@@ -65,10 +65,21 @@ def _as_features(lines: DataFrame) -> DataFrame:
     return order_time_features(lines.withColumns(cast))
 
 
+#: Training lines per task. Fitting holds each as a wide row in memory, many times its size in the stored table.
+TRAINING_ROWS = 200_000
+
+
+def spread_rows(rows: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
+    """``rows`` dealt evenly to more partitions if they have more than ``most`` each."""
+    wanted = -(-rows.count() // most)
+    return rows.repartition(wanted) if wanted > rows.rdd.getNumPartitions() else rows
+
+
 def fit_late_delivery(lines: DataFrame, cutoff: dt.date = TRAIN_BEFORE) -> PipelineModel:
     """Fit on clean lines ordered before ``cutoff`` that carry the late-risk label."""
     train = _as_features(lines.where(F.col("late_delivery_risk").isNotNull() & (F.col("order_date") < F.lit(cutoff))))
-    return late_delivery_pipeline().fit(train.withColumn("label", F.col("late_delivery_risk").cast("double")))
+    train = train.select(*CATEGORICAL, *NUMERIC, "order_month", "order_weekday", F.col("late_delivery_risk").cast("double").alias("label"))
+    return late_delivery_pipeline().fit(spread_rows(train))
 
 
 def score_late_delivery(model: PipelineModel, lines: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from depotline.operators.cleaning import (
     stamp_ingest,
     standardize_names,
 )
-from depotline.plans import reports
+from depotline.plans import models, reports
 from depotline.plans.layers import quality_counts
 from depotline.plans.marts import delivery_performance_mart, shipping_analysis_mart, supplier_performance_mart
 
@@ -271,3 +271,9 @@ def test_a_large_day_and_lines_without_a_date_span_several_files(spark, tmp_path
             assert spark.read.parquet(str(tmp_path / "days")).count() == 60_000
     finally:
         spark.conf.set(size, before)
+
+
+def test_training_rows_are_spread_only_when_a_task_would_hold_too_many(spark):
+    rows = spark.range(0, 10, 1, 2)
+    assert models.spread_rows(rows, 2).rdd.getNumPartitions() == 5
+    assert models.spread_rows(rows, 5).rdd.getNumPartitions() == 2
