@@ -72,7 +72,7 @@ def inactive_customer_erasure(spark: SparkSession, source_dir: str, work_root: s
     like = bronze_lines(raw_lines(spark, source_dir), run_ts)
     write_bronze(like, bronze_path)
     bronze = read_layer(spark, bronze_path, like)
-    write_silver(bronze, silver_path, run_ts)
+    write_silver(bronze, silver_path, run_ts, by_date=True)
     # Stored first: who is inactive must not be asked again while bronze changes.
     customers = staged(spark, inactive_customers(bronze, retention_days), root)
     for path in (silver_path, bronze_path):

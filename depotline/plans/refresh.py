@@ -65,7 +65,7 @@ def refresh_from_export(spark: SparkSession, export: str, work_root: str | None
     root = work_root or fresh_work_root(spark, "refresh_from_export")
     bronze_path, silver_path = os.path.join(root, "bronze"), os.path.join(root, "silver")
     write_bronze(bronze_lines(read_export_csv(spark, export, encoding, columns), run_ts), bronze_path)
-    write_silver(spark.read.parquet(bronze_path), silver_path, run_ts)
+    write_silver(spark.read.parquet(bronze_path), silver_path, run_ts, by_date=True)
     return refresh_marts(spark, silver_path, os.path.join(root, "gold"))
 
 
@@ -90,7 +90,7 @@ def full_refresh(spark: SparkSession, source_dir: str, work_root: str | None = N
     bronze_path = os.path.join(root, "bronze")
     silver_path = os.path.join(root, "silver")
     write_bronze(bronze_lines(raw_lines(spark, source_dir), run_ts), bronze_path)
-    write_silver(spark.read.parquet(bronze_path), silver_path, run_ts)
+    write_silver(spark.read.parquet(bronze_path), silver_path, run_ts, by_date=True)
     marts = refresh_marts(spark, silver_path, os.path.join(root, "gold"))
     tables = {"bronze": bronze_path, "silver": silver_path, **marts}
     return _row_counts(spark, tables, "table_name")
