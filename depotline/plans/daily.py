@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from depotline import schema
 from depotline.plans.incremental import PARTITION, apply_status_updates, merge_lines, rewrite_partitions
-from depotline.plans.layers import bronze_lines, raw_lines, silver_lines
+from depotline.plans.layers import bronze_lines, raw_lines, silver_lines, silver_lines_to_store
 from depotline.plans.marts import MART_BUILDERS
 from depotline.plans.refresh import mart_figures, refresh_marts
 from depotline.sources.tables import fresh_work_root, read_if_present, read_table, replace_partitions, staged
@@ -59,7 +59,7 @@ def take_increment(spark: SparkSession, raw: DataFrame, updates: DataFrame, lake
 
     landed = bronze_lines(new_lines, run_ts)
     replace_partitions(landed.withColumn("run", run), bronze, PARTITION, "run")
-    touched = merge_lines(spark, silver_lines(landed, run_ts), clean, staging)
+    touched = merge_lines(spark, silver_lines_to_store(spark, landed, run_ts), clean, staging)
     replace_partitions(new_changes.withColumn("run", run), changes, "run")
 
     like = silver_lines(landed, run_ts)

@@ -20,7 +20,7 @@ from depotline import schema
 from depotline.functions.dates import parse_local_date
 from depotline.operators.cleaning import latest_first
 from depotline.plans.audits import compact_status_feed
-from depotline.plans.layers import bronze_lines, raw_lines, silver_lines, write_silver
+from depotline.plans.layers import bronze_lines, raw_lines, silver_lines, silver_lines_to_store, write_silver
 from depotline.sources.tables import (
     fresh_work_root,
     read_if_present,
@@ -115,7 +115,7 @@ def merge_landed_files(spark: SparkSession, raw: DataFrame, silver_path: str, lo
     if not count:
         return 0
     new_raw = raw.join(files, "landing_file", "left_semi").select(*raw.columns)
-    merge_lines(spark, silver_lines(bronze_lines(new_raw, run_ts), run_ts), silver_path, root)
+    merge_lines(spark, silver_lines_to_store(spark, bronze_lines(new_raw, run_ts), run_ts), silver_path, root)
     files.withColumn("processed_at", F.current_timestamp()).write.mode("append").parquet(log_path)
     return count
 
