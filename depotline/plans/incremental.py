@@ -19,8 +19,17 @@ from pyspark.sql import functions as F
 from depotline import schema
 from depotline.functions.dates import parse_local_date
 from depotline.operators.cleaning import latest_first
+from depotline.operators.joins import broadcast_if_small
 from depotline.plans.audits import compact_status_feed
-from depotline.plans.layers import bronze_lines, raw_lines, silver_lines, silver_lines_to_store, write_silver
+from depotline.plans.layers import (
+    NAMED_LINES,
+    bronze_lines,
+    line_hash,
+    raw_lines,
+    silver_lines,
+    silver_lines_to_store,
+    write_silver,
+)
 from depotline.sources.tables import (
     fresh_work_root,
     read_if_present,
@@ -222,13 +231,15 @@ def backfill_silver(spark: SparkSession, raw: DataFrame, silver_path: str, start
     """Replace the silver partitions of days in [start, end] with freshly cleaned rows.
 
     Only lines with some landed version in the range are cleaned again; all their
-    versions are compared, as the latest may name a day outside it.
+    versions are compared, as the latest may name a day outside it. Lines with versions on both sides
+    are found by their hashes first, so no other row outside the range is shuffled.
     """
     bronze = bronze_lines(raw, run_ts)
-    in_range = F.col(PARTITION).between(start, end)
-    keys = bronze.where(in_range).select(*[F.col(c).alias(f"_{c}") for c in schema.LINE_KEY]).distinct()
-    same_line = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in schema.LINE_KEY]
-    rows = silver_lines(bronze.join(keys, same_line, "left_semi"), run_ts).where(in_range)
+    in_range = F.coalesce(F.col(PARTITION).between(start, end), F.lit(False))
+    sides = bronze.groupBy(line_hash().alias("_line")).agg(F.bool_or(in_range).alias("inside"), F.bool_and(in_range).alias("only"))
+    moved = staged(spark, sides.where("inside and not only").select("_line"), staging_root)
+    outside = bronze.where(~in_range).join(broadcast_if_small(moved, NAMED_LINES), line_hash() == F.col("_line"), "left_semi")
+    rows = silver_lines(bronze.where(in_range).unionByName(outside), run_ts).where(in_range)
     stored = _try_read(spark, silver_path, rows.schema)
     touched = rows.select(PARTITION).distinct()
     if stored is not None:
