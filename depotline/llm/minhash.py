@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +39,11 @@ SHARED_BANDS = 2
 SIMILARITY = 0.8
 #: Different leaders that a group of texts sharing all bands is compared with.
 LEADERS = 3
+#: Bits of a text's sketch, in words of 64. With fewer, more texts that are not similar have to be compared in full.
+SKETCH_WORDS = 32
 #: Text hashed at once. Hashing takes some 50 times as much memory, which Python workers keep.
 BLOCK_BYTES = 128 << 10
-#: Texts that a Python worker gets at once while classes are sought.
+#: Texts that a Python worker gets at once.
 BATCH_ROWS = 1000
 
 _RANDOM = np.random.default_rng(20_240_601)
@@ -66,8 +70,8 @@ def signatures(texts: pa.Array) -> np.ndarray:
     return (found * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(np.uint16)
 
 
-def _hex(signature: np.ndarray) -> list[str]:
-    return [row.astype(">u2").tobytes().hex() for row in signature]
+def _bytes(signature: np.ndarray) -> list[bytes]:
+    return [row.astype(">u2").tobytes() for row in signature]
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -129,9 +133,10 @@ def fingerprint_documents(docs: DataFrame, ranges: int | None = None, classes: D
     near_edited and near_next, the likeness to the edited text and to the next
     document, and class_id, taken from ``classes`` (see ``document_classes``) or null. The next document is that with the next higher doc_id; after the
     last comes the first. Repeated rows follow each other. Null texts are empty,
-    and a null doc_id comes first. Texts are shuffled once.
+    and a null doc_id comes first. Texts are shuffled once. The result is stored at once, so that
+    Python workers get only ``BATCH_ROWS`` texts at a time, whatever the session's setting.
     """
-    schema = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    schema = ("doc_id bigint, n_chars bigint, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
               "near_edited double, near_next double, class_id bigint")
 
     def parts(batches: Iterator[pa.RecordBatch], known: dict[bytes, int]) -> Iterator[list[tuple]]:
@@ -163,15 +168,16 @@ def fingerprint_documents(docs: DataFrame, ranges: int | None = None, classes: D
             own, other = signatures(pa.array(texts, pa.string())), signatures(pa.array(changed, pa.string()))
             columns = [
                 [i for i, _, _ in part[:-1]], [len(t) for t in texts[:-1]],
-                [hashlib.sha256(t.encode()).hexdigest() for t in changed], _hex(own[:-1]), _hex(other),
+                [hashlib.sha256(t.encode()).digest() for t in changed], _bytes(own[:-1]), _bytes(other),
                 likeness(own[:-1], other), likeness(own[:-1], own[1:]),
                 [known.get(hashlib.sha256(t.encode()).digest()) for t in texts[:-1]],
             ]
-            kinds = [pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64(), pa.int64()]
+            kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 3, pa.float64(), pa.float64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[x.split()[0] for x in schema.split(", ")])
 
     ranges = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return in_ranges(docs, ranges, classes).mapInArrow(compare, schema)
+    found = stored(in_ranges(docs, ranges, classes).mapInArrow(compare, schema), BATCH_ROWS)
+    return found.select(*[F.lower(F.hex(c)).alias(c) if kind == "binary" else c for c, kind in found.dtypes])
 
 
 @F.arrow_udf(ArrayType(LongType()))
@@ -204,6 +210,35 @@ def _similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(found, pa.float64())
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def _sketch(packed: pa.Array) -> pa.Array:
+    """Number of different shingles of a compressed text, then one bit for every value that their hashes take modulo the sketch's length."""
+    found = np.zeros((len(packed), 1 + SKETCH_WORDS), np.int64)
+    for row, shingles in zip(found, _shingle_sets(packed)):
+        bits = np.zeros(64 * SKETCH_WORDS, bool)
+        bits[shingles % np.uint64(len(bits))] = True
+        row[0], row[1:] = len(shingles), np.packbits(bits).view(np.int64)
+    return pa.array(list(found), pa.list_(pa.int64()))
+
+
+def pairs_between_classes(placed: DataFrame, own: DataFrame, similarity: float) -> DataFrame:
+    """band, a, b: texts of different classes that share a band and may be similar.
+
+    ``placed`` lists band, node and class, ``own`` node and the compressed text. A bit that only one of two sketches has comes from a
+    shingle that only one of the texts has. If such bits alone outnumber the differences that ``similarity`` allows, the join leaves the
+    pair out. So no similar pair is lost, and texts that merely have a passage in common are not listed pair by pair.
+    """
+    words = [f"word_{k}" for k in range(SKETCH_WORDS)]
+    sketches = own.join(placed.select("node").distinct(), "node", "left_semi").select("node", _sketch("packed").alias("sketch"))
+    parts = [F.coalesce(F.col("sketch")[k], F.lit(0)).alias(name) for k, name in enumerate(["shingles", *words])]
+    rows = stored(placed.join(stored(sketches, BATCH_ROWS).select("node", *parts), "node"))
+    a, b = rows.alias("a"), rows.alias("b")
+    differing = reduce(add, [F.bit_count(F.col(f"a.{w}").bitwiseXOR(F.col(f"b.{w}"))) for w in words])
+    allowed = (F.col("a.shingles") + F.col("b.shingles")) * F.lit((1 - similarity) / (1 + similarity)) + F.lit(1e-6)
+    near = (F.col("a.band") == F.col("b.band")) & (F.col("a.class") < F.col("b.class")) & (differing <= allowed)
+    return a.join(b, near).select("a.band", F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+
+
 def _similar(met: DataFrame, own: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) that ``met`` lists for at least two bands and whose texts, listed in ``own`` (node, packed), are that similar."""
     pairs = met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count_distinct("band").alias("bands"))
@@ -220,8 +255,9 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """digest (SHA-256) and class_id of each different text; class_id is the smallest doc_id reachable over near-duplicate links.
 
     Texts that agree in two bands are linked if they share at least ``similarity``
-    of their shingles. First each text is compared with one leader of every band,
-    which joins large groups of near copies in a linear number of comparisons.
+    of their shingles. First each text is compared with one leader of every band, the
+    text that meets most others: in a group of near copies that is the one they were made from.
+    This joins large groups in a linear number of comparisons.
     Then texts that still are in different classes but share bands are compared,
     so no link between classes is missed.
 
@@ -234,11 +270,13 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     texts = stored(texts.withColumn("node", F.monotonically_increasing_id()), BATCH_ROWS)  # stored, so that the numbers stay
 
     keys = texts.select("node", F.explode("bands").alias("band"))
+    shared = stored(keys.join(keys.groupBy("band").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "band"))
+    often = stored(shared.groupBy("node").agg(F.count(F.lit(1)).alias("bands"), F.sum("texts").alias("others")).where(F.col("bands") >= SHARED_BANDS))
     turn = F.xxhash64("node", F.pmod("band", F.lit(LEADERS)))
-    leaders = keys.groupBy("band").agg(F.min_by("node", turn).alias("leader"), F.count(F.lit(1)).alias("texts"))
-    met = stored(keys.join(leaders.where("texts > 1"), "band").select("band", "node", "leader"))
-    often = met.groupBy("node").count().where(F.col("count") >= SHARED_BANDS)
-    wanted = texts.join(often, "node").select("node", "first_id", F.col("digest").alias("of"))
+    met = shared.select("band", "node").join(often.select("node", "others"), "node")
+    leaders = met.groupBy("band").agg(F.max_by("node", F.struct("others", turn)).alias("leader"))
+    met = stored(met.join(leaders, "band").select("band", "node", "leader"))
+    wanted = texts.join(often.select("node"), "node").select("node", "first_id", F.col("digest").alias("of"))
     packed = docs.select("doc_id", "digest", _packed("text").alias("packed"))
     own = packed.join(wanted, (F.col("digest") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
     own = stored(own.select("node", "packed").dropDuplicates(["node"]), BATCH_ROWS)
@@ -247,8 +285,7 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     placed = met.join(components(links), "node", "left").select("band", "node", F.coalesce("component", "node").alias("class"))
     split = placed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
     placed = stored(placed.join(split.select("band"), "band", "left_semi"))
-    pairs = placed.toDF("band", "a", "class_a").join(placed.toDF("band", "b", "class_b"), "band").where("class_a < class_b")
-    links = links.union(stored(_similar(pairs, own, similarity), BATCH_ROWS))
+    links = links.union(stored(_similar(pairs_between_classes(placed, own, similarity), own, similarity), BATCH_ROWS))
 
     classes = texts.join(components(links), "node", "left").select("digest", "first_id", F.coalesce("component", "node").alias("class"))
     names = classes.groupBy("class").agg(F.min("first_id").alias("class_id"))

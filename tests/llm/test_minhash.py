@@ -100,3 +100,15 @@ def test_fingerprints_name_the_class_of_distant_near_copies(spark, tmp_path):
     found = minhash.document_fingerprints(spark, str(tmp_path)).select("doc_id", "n_chars", "class_id").collect()
     classes = [1, 2, 3, 4, 1, 2, 4, 3]
     assert sorted(map(repr, map(tuple, found))) == sorted(repr((i, len(t or ""), c)) for (i, t), c in zip(rows, classes))
+
+
+def test_texts_with_a_common_passage_are_not_paired_unless_similar(spark):
+    rng = random.Random(5)
+    passage = " ".join(f"p{k}" for k in range(150))
+    own = [" ".join(f"o{k}-{rng.randrange(10**6)}" for k in range(60)) for _ in range(120)]
+    texts = [f"{passage} {o}" for o in own]  # similarity 0.55
+    texts += [t + " end" for t in texts[:7]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    placed = rows.selectExpr("1L AS band", "node", "node AS class")
+    pairs = minhash.pairs_between_classes(placed, rows.select("node", minhash._packed("text").alias("packed")), 0.8)
+    assert sorted((r["a"], r["b"]) for r in pairs.collect()) == [(k, 120 + k) for k in range(7)]
