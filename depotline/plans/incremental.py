@@ -65,9 +65,11 @@ def _empty_partitions(spark: SparkSession, path: str, days: set[dt.date | None],
 
 
 def rewrite_partitions(spark: SparkSession, rows: DataFrame, table_path: str, staging_root: str,
-                        touched: DataFrame) -> None:
+                        touched: DataFrame, dealt: bool = False) -> None:
     """Stage ``rows``, then replace exactly the ``touched`` partitions of the table with them.
 
+    Rows that are ``dealt`` by date already, as they are when read from a table stored by date, are not shuffled.
+
     A touched day with no rows left is emptied. The day lists hold one value per
     order date touched, so they are small whatever the table size; they are
     taken before the table changes, since ``touched`` may read it.
@@ -77,7 +79,7 @@ def rewrite_partitions(spark: SparkSession, rows: DataFrame, table_path: str, st
         return
     fresh = staged(spark, rows, staging_root)
     staged_days = {r[PARTITION] for r in fresh.select(PARTITION).distinct().collect()}
-    replace_partitions(fresh, table_path, PARTITION)
+    replace_partitions(fresh, table_path, PARTITION, dealt=dealt)
     _empty_partitions(spark, table_path, touched_days - staged_days, rows.schema)
 
 
@@ -181,6 +183,22 @@ def apply_status_updates(silver: DataFrame, updates: DataFrame) -> tuple[DataFra
     return out, absent
 
 
+def updated_lines(spark: SparkSession, lines: DataFrame, updates: DataFrame, staging_root: str) -> DataFrame:
+    """The silver rows of ``apply_status_updates``, dealt by date if ``lines`` are.
+
+    Only lines with a change are shuffled, and dealt by date again; the others stay where they are. With very many changes all rows are.
+    """
+    named = staged(spark, updates.select(line_hash().alias("_line")).distinct(), staging_root)
+    if named.count() > NAMED_LINES:
+        return apply_status_updates(lines, updates)[0].hint("rebalance", PARTITION)
+    same_line = line_hash() == F.col("_line")
+    changed, _ = apply_status_updates(lines.join(F.broadcast(named), same_line, "left_semi"), updates)
+    rest = lines.join(F.broadcast(named), same_line, "left_anti")
+    if "last_update_id" not in lines.columns:
+        rest = rest.withColumn("last_update_id", F.lit(None).cast("long"))
+    return rest.unionByName(changed.hint("rebalance", PARTITION))
+
+
 def upsert_status_updates(spark: SparkSession, silver_path: str, updates: DataFrame, root: str,
                           silver_like: DataFrame) -> None:
     """Merge the change feed into the stored silver table, rewriting only partitions with changed lines.
@@ -196,15 +214,16 @@ def upsert_status_updates(spark: SparkSession, silver_path: str, updates: DataFr
     if applied is not None:
         updates = updates.unionByName(applied.join(updates.select(*schema.LINE_KEY), schema.LINE_KEY, "left_semi"))
     latest = staged(spark, compact_status_feed(updates).select(*updates.columns), root)
-    updated, absent = apply_status_updates(stored, latest)
+    _, absent = apply_status_updates(stored, latest)
     news = stored.select(PARTITION, *schema.LINE_KEY, F.col("last_update_id").alias("_known")).join(
         latest, schema.LINE_KEY).where(~F.col("update_id").eqNullSafe(F.col("_known")))
-    touched = news.select(PARTITION).distinct()
-    rows = updated.join(touched, PARTITION, "left_semi").select(*updated.columns)
+    touched = staged(spark, news.select(PARTITION).distinct(), root)
+    lines = stored.join(F.broadcast(touched), PARTITION, "left_semi").select(*stored.columns)
+    rows = updated_lines(spark, lines, latest, root)
     # Both are read off the stored table, so they are written before it changes.
     absent.write.mode("overwrite").parquet(os.path.join(root, "unmatched_updates"))
     news.select(*updates.columns).write.mode("append").parquet(applied_path)
-    rewrite_partitions(spark, rows, silver_path, root, touched)
+    rewrite_partitions(spark, rows, silver_path, root, touched, dealt=True)
 
 
 def order_status_upsert(spark: SparkSession, source_dir: str, work_root: str | None = None,
