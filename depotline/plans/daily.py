@@ -25,11 +25,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline import schema
-from depotline.plans.incremental import PARTITION, apply_status_updates, merge_lines, rewrite_partitions
+from depotline.plans.incremental import PARTITION, merge_lines, rewrite_partitions, updated_lines
 from depotline.plans.layers import bronze_lines, raw_lines, silver_lines, silver_lines_to_store
 from depotline.plans.marts import MART_BUILDERS
 from depotline.plans.refresh import mart_figures, refresh_marts
-from depotline.sources.tables import fresh_work_root, read_if_present, read_table, replace_partitions, staged
+from depotline.sources.tables import (
+    fresh_work_root,
+    read_if_present,
+    read_table,
+    replace_partitions,
+    staged,
+    write_partitioned,
+)
 
 _RUNS = "upto timestamp"
 
@@ -58,8 +65,11 @@ def take_increment(spark: SparkSession, raw: DataFrame, updates: DataFrame, lake
     run = F.lit(upto.strftime("%Y%m%dT%H%M%S%f"))
 
     landed = bronze_lines(new_lines, run_ts)
-    replace_partitions(landed.withColumn("run", run), bronze, PARTITION, "run")
-    touched = merge_lines(spark, silver_lines_to_store(spark, landed, run_ts), clean, staging)
+    by_run = landed.withColumn("run", run)
+    replace_partitions(by_run, bronze, PARTITION, "run")
+    # Read back from bronze, rows lie by order date, so the tables after it need no shuffle of all rows.
+    landed = spark.read.schema(by_run.schema).parquet(bronze).where(F.col("run") == run).select(*landed.columns)
+    touched = merge_lines(spark, silver_lines_to_store(spark, landed, run_ts, by_date=True), clean, staging, dealt=True)
     replace_partitions(new_changes.withColumn("run", run), changes, "run")
 
     like = silver_lines(landed, run_ts)
@@ -69,8 +79,11 @@ def take_increment(spark: SparkSession, raw: DataFrame, updates: DataFrame, lake
     days = touched.count()
     if days:
         taken = spark.read.schema(updates.schema).parquet(changes).select(*updates.columns)
-        rows, _ = apply_status_updates(lines.join(touched, PARTITION, "left_semi").select(*like.columns), taken)
-        rewrite_partitions(spark, rows, silver, staging, touched)
+        if read_if_present(spark, silver) is None:
+            write_partitioned(updated_lines(spark, lines, taken, staging), silver, dealt=True)
+        else:
+            lines = lines.join(F.broadcast(touched), PARTITION, "left_semi").select(*like.columns)
+            rewrite_partitions(spark, updated_lines(spark, lines, taken, staging), silver, staging, touched, dealt=True)
         refresh_marts(spark, silver, os.path.join(lake, "gold"))
     spark.createDataFrame([(upto,)], _RUNS).write.mode("append").parquet(runs)
     return days

@@ -42,12 +42,6 @@ from depotline.sources.tables import (
 PARTITION = "order_date"
 
 
-def _key_match(left: DataFrame, right: DataFrame, null_safe_item: bool = True):
-    item = (left["order_item_id"].eqNullSafe(right["order_item_id"]) if null_safe_item
-            else left["order_item_id"] == right["order_item_id"])
-    return (left["order_id"] == right["order_id"]) & item
-
-
 def _try_read(spark: SparkSession, path: str, schema_like=None) -> DataFrame | None:
     return read_if_present(spark, path, schema_like)
 
@@ -64,11 +58,16 @@ def _empty_partitions(spark: SparkSession, path: str, days: set[dt.date | None],
         empty.write.mode("overwrite").parquet(os.path.join(path, f"{PARTITION}={day.isoformat() if day else _NO_VALUE}"))
 
 
+#: Files that a date may be spread over before its rows are shuffled into fewer.
+FILES_PER_DATE = 16
+
+
 def rewrite_partitions(spark: SparkSession, rows: DataFrame, table_path: str, staging_root: str,
                         touched: DataFrame, dealt: bool = False) -> None:
     """Stage ``rows``, then replace exactly the ``touched`` partitions of the table with them.
 
-    Rows that are ``dealt`` by date already, as they are when read from a table stored by date, are not shuffled.
+    Rows that are ``dealt`` by date already, as they are when read from a table stored by date, are not shuffled,
+    unless a date has come to be spread over more than ``FILES_PER_DATE`` files.
 
     A touched day with no rows left is emptied. The day lists hold one value per
     order date touched, so they are small whatever the table size; they are
@@ -77,33 +76,45 @@ def rewrite_partitions(spark: SparkSession, rows: DataFrame, table_path: str, st
     touched_days = {r[PARTITION] for r in touched.select(PARTITION).distinct().collect()}
     if not touched_days:
         return
-    fresh = staged(spark, rows, staging_root)
-    staged_days = {r[PARTITION] for r in fresh.select(PARTITION).distinct().collect()}
-    replace_partitions(fresh, table_path, PARTITION, dealt=dealt)
-    _empty_partitions(spark, table_path, touched_days - staged_days, rows.schema)
+    # By date as well, so that a task that writes dealt rows has few dates to sort.
+    fresh = staged(spark, rows, staging_root, *[PARTITION] if dealt else [])
+    files = dict(fresh.select(PARTITION, "_metadata.file_path").distinct().groupBy(PARTITION).count().collect())
+    replace_partitions(fresh, table_path, PARTITION, dealt=dealt and max(files.values(), default=0) <= FILES_PER_DATE)
+    _empty_partitions(spark, table_path, touched_days - files.keys(), rows.schema)
 
 
 # ---------------------------------------------------------------- incremental merge
 
-def merge_lines(spark: SparkSession, lines: DataFrame, silver_path: str, root: str) -> DataFrame:
+def merge_lines(spark: SparkSession, lines: DataFrame, silver_path: str, root: str, dealt: bool = False) -> DataFrame:
     """Merge clean ``lines``, one row per line, into the table at ``silver_path``; the order dates rewritten.
 
-    A new row replaces the stored row of its line when its landed_at is later or equal.
+    A new row replaces the stored row of its line when its landed_at is later or equal. Only lines that are both stored
+    and new are shuffled, unless there are very many. ``lines`` that are ``dealt`` by date already are not dealt again.
     """
-    new = staged(spark, lines, root)
-    stored = _try_read(spark, silver_path, new.schema)
+    lines = lines if dealt else lines.hint("rebalance", PARTITION)
+    stored = _try_read(spark, silver_path, lines.schema)
     if stored is None:
-        write_partitioned(new, silver_path, PARTITION)
-        return new.select(PARTITION).distinct()
+        write_partitioned(lines, silver_path, PARTITION, dealt=True)
+        return spark.read.schema(lines.schema).parquet(silver_path).select(PARTITION).distinct()
+    new = staged(spark, lines, root, PARTITION)
     stored = stored.select(*new.columns)
-    old_days = stored.join(new.select(*schema.LINE_KEY), _key_match(stored, new)).select(stored[PARTITION])
-    touched = staged(spark, old_days.union(new.select(PARTITION)).distinct(), root)
-    kept = stored.join(touched, PARTITION, "left_semi")
+    hashes = new.select(line_hash().alias("_line"))
+    again = staged(spark, stored.select(PARTITION, line_hash().alias("_line")).join(hashes, "_line", "left_semi"), root)
+    touched = staged(spark, again.select(PARTITION).union(new.select(PARTITION)).distinct(), root)
+    kept = stored.join(F.broadcast(touched), PARTITION, "left_semi")
     both = kept.withColumn("_newer", F.lit(0)).unionByName(new.withColumn("_newer", F.lit(1)))
     order = [F.col("landed_at").desc_nulls_last(), F.col("_newer").desc()] + latest_first(new)[1:]
     w = Window.partitionBy(*schema.LINE_KEY).orderBy(*order)
-    merged = both.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "_newer")
-    rewrite_partitions(spark, merged, silver_path, root, touched)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank").hint("rebalance", PARTITION)
+
+    if again.count() > NAMED_LINES:
+        merged = latest(both)
+    else:
+        named, same_line = F.broadcast(again.select("_line")), line_hash() == F.col("_line")
+        merged = both.join(named, same_line, "left_anti").unionByName(latest(both.join(named, same_line, "left_semi")))
+    rewrite_partitions(spark, merged.drop("_newer"), silver_path, root, touched, dealt=True)
     return touched
 
 
