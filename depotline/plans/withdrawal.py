@@ -17,7 +17,7 @@ from depotline import schema
 from depotline.operators.joins import broadcast_if_small
 from depotline.plans.audits import landing_manifest_reconcile_of
 from depotline.plans.incremental import PARTITION, rewrite_partitions
-from depotline.plans.layers import raw_lines, silver_lines
+from depotline.plans.layers import NAMED_LINES, line_hash, raw_lines, silver_lines
 from depotline.plans.marts import MART_BUILDERS
 from depotline.plans.refresh import full_refresh, mart_figures, refresh_marts
 from depotline.sources.tables import fresh_work_root, read_table, staged
@@ -57,15 +57,19 @@ def withdraw_files(spark: SparkSession, lake: str, files: DataFrame, run_ts=None
     lines = gone.select(*[F.col(c).alias(f"_{c}") for c in schema.LINE_KEY])
     same_line = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in schema.LINE_KEY]
     rest = bronze.join(named, withdrawn, "left_anti")
-    restored = staged(spark, silver_lines(rest.join(lines, same_line, "left_semi"), run_ts).select(*silver.columns), staging)
+    # By their hashes first, so that no other row of bronze is shuffled.
+    hashes = broadcast_if_small(gone.select(line_hash().alias("_line")), NAMED_LINES)
+    others = rest.join(hashes, line_hash() == F.col("_line"), "left_semi").join(lines, same_line, "left_semi")
+    restored = staged(spark, silver_lines(others, run_ts).select(*silver.columns), staging)
     touched = staged(spark, gone.select(PARTITION).union(restored.select(PARTITION)).distinct(), staging)
     kept = _of_dates(silver, touched).join(named, withdrawn, "left_anti")
-    rewrite_partitions(spark, kept.unionByName(restored), silver_path, staging, touched)
+    # Both tables are read by date and keep their rows there; only restored lines are dealt by date again.
+    rewrite_partitions(spark, kept.unionByName(restored.hint("rebalance", PARTITION)), silver_path, staging, touched, dealt=True)
     refresh_marts(spark, silver_path, os.path.join(lake, "gold"))
 
     found.withColumn("withdrawn_at", F.current_timestamp()).write.mode("append").parquet(os.path.join(lake, "withdrawn_files"))
     touched = staged(spark, bronze.join(named, withdrawn, "left_semi").select(PARTITION).distinct(), staging)
-    rewrite_partitions(spark, _of_dates(rest, touched), bronze_path, staging, touched)
+    rewrite_partitions(spark, _of_dates(rest, touched), bronze_path, staging, touched, dealt=True)
     return count
 
 

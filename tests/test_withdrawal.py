@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from glob import glob
+from unittest import mock
 
 from pyspark.sql import functions as F
 
@@ -63,3 +64,17 @@ def test_rows_without_a_date_can_all_go(spark, work_root):
     assert spark.read.parquet(f"{lake}/bronze").where("order_date is null").count() > 0
     assert withdrawal.withdraw_files(spark, lake, spark.createDataFrame([("undated.csv",)], "file_name string"), RUN_TS) == 1
     assert spark.read.parquet(f"{lake}/bronze").where("source_file_name = 'undated.csv'").count() == 0
+
+
+def test_rows_that_stay_are_not_shuffled(spark, work_root, capsys):
+    raw = layers.raw_lines(spark, data_dir("odd")).where("order_date_raw like '1/_/2016 %'")
+    raw.write.parquet(table_path(work_root, schema.ORDER_LINES))
+    lake = os.path.join(work_root, "lake")
+    refresh.full_refresh(spark, work_root, lake, RUN_TS)
+    files = raw.selectExpr("min(landing_file) AS file_name")
+    with mock.patch.object(withdrawal, "rewrite_partitions") as rewrite:
+        assert withdrawal.withdraw_files(spark, lake, files, RUN_TS) == 1
+    assert [call.kwargs for call in rewrite.call_args_list] == [{"dealt": True}] * 2
+    capsys.readouterr()
+    rewrite.call_args.args[1].explain()
+    assert "hashpartitioning(order" not in capsys.readouterr().out
