@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.operators.joins import broadcast_if_small
+from depotline.plans.incremental import PARTITION, rewrite_partitions
 from depotline.plans.layers import bronze_lines, raw_lines, read_layer, write_bronze, write_silver
-from depotline.sources.tables import fresh_work_root, replace_partitions, staged
+from depotline.sources.tables import fresh_work_root, staged
 
 #: What can tell who a customer is. The city and segment stay: reports use them.
 PERSONAL_COLUMNS = [
@@ -25,6 +26,8 @@ PERSONAL_COLUMNS = [
     "customer_zipcode", "latitude", "longitude",
 ]
 RETENTION_DAYS = 730
+#: Customers that are named to every executor, about 200 MB. With more of them, the rows of touched dates are dealt by customer.
+NAMED_CUSTOMERS = 4_000_000
 
 
 def _customer() -> Column:
@@ -50,17 +53,19 @@ def erase_customers(spark: SparkSession, path: str, customers: DataFrame, stagin
     table = spark.read.parquet(path)
     personal = [c for c in PERSONAL_COLUMNS if c in table.columns]
     holds_data = reduce(or_, [F.col(c).isNotNull() for c in personal])
-    few = broadcast_if_small(customers)
+    many = customers.count() > NAMED_CUSTOMERS
+    few = customers if many else F.broadcast(customers)
     mine = _customer() == F.col("customer")
     # Only the ids, the date and the personal columns are read to find the dates.
-    dates = table.where(holds_data).join(few, mine, "left_semi").select(F.col("order_date").alias("touched")).distinct()
+    dates = table.where(holds_data).join(few, mine, "left_semi").select(PARTITION).distinct()
     dates = staged(spark, dates, staging_root)
     touched = dates.count()
     if touched:
-        rows = table.join(broadcast_if_small(dates), F.col("order_date").eqNullSafe(F.col("touched")), "left_semi").join(few, mine, "left")
+        wanted = broadcast_if_small(dates.select(F.col(PARTITION).alias("touched")))
+        rows = table.join(wanted, F.col(PARTITION).eqNullSafe(F.col("touched")), "left_semi").join(few, mine, "left")
         cleared = {c: F.when(F.col("customer").isNull(), F.col(c)) for c in personal}
-        fresh = staged(spark, rows.select(*[cleared.get(c, F.col(c)).alias(c) for c in table.columns]), staging_root)
-        replace_partitions(fresh, path)
+        fresh = rows.select(*[cleared.get(c, F.col(c)).alias(c) for c in table.columns])
+        rewrite_partitions(spark, fresh.hint("rebalance", PARTITION) if many else fresh, path, staging_root, dates, dealt=True)
     return touched
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from glob import glob
+from unittest import mock
 
 from depotline.plans import erasure, layers, marts
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of
@@ -42,3 +43,17 @@ def test_marts_and_untouched_files_stay_and_a_second_run_does_nothing(spark, wor
     assert [rows_of(build(spark.read.parquet(silver_path)).collect()) for build in marts.MART_BUILDERS.values()] == figures
     assert erasure.erase_customers(spark, silver_path, customers, work_root) == 0
     assert _files(silver_path) == after
+
+
+def test_rewritten_rows_stay_by_date(spark, work_root, capsys):
+    table = os.path.join(work_root, "table")
+    spark.range(6).selectExpr("id AS customer_id", "id AS order_customer_id", "1.5D AS latitude", "date_add(DATE'2016-01-01', CAST(id / 2 AS INT)) AS order_date"
+                              ).write.partitionBy("order_date").parquet(table)
+    customers = spark.range(1, 3).withColumnRenamed("id", "customer")
+    with mock.patch.object(erasure, "rewrite_partitions") as rewrite:
+        assert erasure.erase_customers(spark, table, customers, work_root) == 2
+    rows = rewrite.call_args.args[1]
+    assert sorted(map(tuple, rows.select("customer_id", "latitude").collect())) == [(0, 1.5), (1, None), (2, None), (3, 1.5)]
+    capsys.readouterr()
+    rows.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
